@@ -104,3 +104,28 @@ def exact_double_sum(c: str | Column) -> Column:
 def thousands(c: str | Column) -> Column:
     """Integer text with a comma between groups of three digits ('227,083,361')."""
     return F.format_number(_col(c).cast("bigint"), 0)
+
+
+def round_half_even_sql(expr: str, digits: int = 0) -> str:
+    """The same exact half-even rounding as :func:`round_half_even`, as SQL text.
+
+    Used by the reference SQL of the reports, for engines whose own ``round``
+    rounds ties away from zero.
+    """
+    scale = float(10**digits)
+    x = f"CAST(({expr}) AS DOUBLE)"
+    p = f"({x} * {scale!r})"
+    ca = f"({x} * {_SPLIT!r})"
+    a_hi = f"({ca} - ({ca} - {x}))"
+    a_lo = f"({x} - {a_hi})"
+    cb = scale * _SPLIT
+    b_hi = cb - (cb - scale)
+    b_lo = scale - b_hi
+    err = f"((({a_hi} * {b_hi!r} - {p}) + {a_hi} * {b_lo!r} + {a_lo} * {b_hi!r}) + {a_lo} * {b_lo!r})"
+    lower = f"floor({p})"
+    halfway = f"({p} - {lower} = 0.5)"
+    rounded = (
+        f"(CASE WHEN {halfway} AND {err} > 0 THEN {lower} + 1.0 "
+        f"WHEN {halfway} AND {err} < 0 THEN {lower} ELSE round_even({p}, 0) END)"
+    )
+    return f"CAST({rounded} / {scale!r} AS DOUBLE)" if digits else f"CAST({rounded} AS DOUBLE)"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.joins import broadcast_if_bounded
 from claimgraph.functions.keys import distinct_valid_pair, is_valid_key
+from claimgraph.operators.graph import CLAIMS_CTE
 from claimgraph.sources.claims import positional
 
 BILLING, SERVICING, CODE, MONTH = 0, 1, 2, 3
@@ -58,3 +59,43 @@ def watchlist_claims(claims: DataFrame, watchlist: DataFrame) -> DataFrame:
     servicing = keys.select(F.col("_watch_npi").alias("_ws"))
     flagged = claims.join(billing, b == billing["_wb"], "left").join(servicing, s == servicing["_ws"], "left")
     return flagged.where(F.col("_wb").isNotNull() | F.col("_ws").isNotNull()).select(*claims.columns)
+
+
+# Reference SQL over the raw claims table, for testing the filters above.
+
+#: The raw claims with lower-case names and untouched values.
+NORMALIZED_CLAIMS_SQL = """SELECT BILLING_PROVIDER_NPI_NUM AS billing_provider_npi_num,
+       SERVICING_PROVIDER_NPI_NUM AS servicing_provider_npi_num,
+       HCPCS_CODE AS hcpcs_code,
+       CLAIM_FROM_MONTH AS claim_from_month,
+       TOTAL_UNIQUE_BENEFICIARIES AS total_unique_beneficiaries,
+       TOTAL_CLAIMS AS total_claims,
+       TOTAL_PAID AS total_paid
+FROM provider_claims"""
+
+#: The conformed claims: claims names and types, NaN payments as NULL.
+CONFORMED_CLAIMS_SQL = f"WITH {CLAIMS_CTE}\nSELECT * FROM claims"
+
+VALID_KEY_CLAIMS_SQL = f"""WITH {CLAIMS_CTE}
+SELECT * FROM claims
+WHERE billing_provider_npi_num IS NOT NULL AND billing_provider_npi_num <> ''
+  AND servicing_provider_npi_num IS NOT NULL AND servicing_provider_npi_num <> ''
+  AND hcpcs_code IS NOT NULL AND hcpcs_code <> ''"""
+
+CROSS_PROVIDER_CLAIMS_SQL = f"""WITH {CLAIMS_CTE}
+SELECT * FROM claims
+WHERE billing_provider_npi_num IS NOT NULL AND billing_provider_npi_num <> ''
+  AND servicing_provider_npi_num IS NOT NULL AND servicing_provider_npi_num <> ''
+  AND billing_provider_npi_num <> servicing_provider_npi_num"""
+
+MONTH_CLAIMS_SLICE_SQL = f"""WITH {CLAIMS_CTE}
+SELECT * FROM claims WHERE claim_from_month >= '2023-01' AND claim_from_month <= '2023-06'"""
+
+WATCHLIST_CLAIMS_SQL = f"""WITH {CLAIMS_CTE},
+keys AS (SELECT DISTINCT npi FROM watchlist WHERE npi IS NOT NULL)
+SELECT c.* FROM claims c
+WHERE EXISTS (SELECT 1 FROM keys k WHERE k.npi = c.billing_provider_npi_num)
+   OR EXISTS (SELECT 1 FROM keys k WHERE k.npi = c.servicing_provider_npi_num)"""
+
+PREVIEW_CLAIMS_SQL = """SELECT CAST(row_number() OVER () AS INTEGER) AS row_number, *
+FROM (SELECT * FROM provider_claims LIMIT 10) first_rows"""

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from claimgraph.operators.graph import PAIRS_CTES
 
 from claimgraph.workspace import materialize
 
@@ -64,3 +65,41 @@ def provider_communities(pairs: DataFrame, max_rounds: int = 10) -> DataFrame:
 def community_sizes(communities: DataFrame) -> DataFrame:
     """Number of providers carrying each community label."""
     return communities.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+
+
+# Reference SQL over the raw claims, for testing: the rounds unrolled. A round
+# applied to labels that no longer change leaves them unchanged, so unrolling
+# all rounds gives the same labels as stopping at the first quiet round.
+
+
+def _label_rounds_sql(rounds: int) -> str:
+    parts = [
+        """ties AS (
+  SELECT npi, neighbour, CAST(sum(c) AS BIGINT) AS w FROM (
+    SELECT from_npi AS npi, to_npi AS neighbour, coalesce(claims, 0) AS c FROM pairs
+    UNION ALL
+    SELECT to_npi, from_npi, coalesce(claims, 0) FROM pairs) t
+  GROUP BY npi, neighbour)""",
+        "heaviest AS (SELECT npi, max(w) AS self_w FROM ties GROUP BY npi)",
+        "labels_0 AS (SELECT npi, npi AS label FROM heaviest)",
+    ]
+    for k in range(1, rounds + 1):
+        prev = f"labels_{k - 1}"
+        parts.append(
+            f"""labels_{k} AS (
+  SELECT npi, label FROM (
+    SELECT npi, label, row_number() OVER (PARTITION BY npi ORDER BY score DESC, label ASC) AS rk FROM (
+      SELECT npi, label, sum(w) AS score FROM (
+        SELECT t.npi, l.label, t.w FROM ties t JOIN {prev} l ON l.npi = t.neighbour
+        UNION ALL
+        SELECT l.npi, l.label, h.self_w FROM {prev} l JOIN heaviest h ON h.npi = l.npi) votes
+      GROUP BY npi, label) scores) ranked
+  WHERE rk = 1)"""
+        )
+    return f"WITH {PAIRS_CTES},\n" + ",\n".join(parts) + f"\nSELECT npi, label AS community FROM labels_{rounds}"
+
+
+PROVIDER_COMMUNITIES_SQL = _label_rounds_sql(10)
+
+COMMUNITY_SIZES_SQL = f"""WITH communities AS ({PROVIDER_COMMUNITIES_SQL})
+SELECT community, CAST(count(*) AS BIGINT) AS members FROM communities GROUP BY community"""

@@ -265,3 +265,100 @@ def check_graph(graph: Graph) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL over the raw claims table, for testing the plans above.
+
+#: The raw claims renamed to the claims names, NaN payments read as NULL.
+CLAIMS_CTE = """claims AS (
+  SELECT BILLING_PROVIDER_NPI_NUM AS billing_provider_npi_num,
+         SERVICING_PROVIDER_NPI_NUM AS servicing_provider_npi_num,
+         HCPCS_CODE AS hcpcs_code,
+         CLAIM_FROM_MONTH AS claim_from_month,
+         TOTAL_UNIQUE_BENEFICIARIES AS total_unique_beneficiaries,
+         TOTAL_CLAIMS AS total_claims,
+         CASE WHEN isnan(TOTAL_PAID) THEN NULL ELSE TOTAL_PAID END AS total_paid
+  FROM provider_claims)"""
+
+PROVIDERS_CTE = """providers AS (
+  SELECT DISTINCT npi FROM (
+    SELECT billing_provider_npi_num AS npi FROM claims
+    UNION ALL
+    SELECT servicing_provider_npi_num AS npi FROM claims) r
+  WHERE npi IS NOT NULL AND npi <> '')"""
+
+PROCEDURES_CTE = """procedures AS (
+  SELECT DISTINCT hcpcs_code FROM claims WHERE hcpcs_code IS NOT NULL AND hcpcs_code <> '')"""
+
+BILLED_FOR_CTE = """billed_for AS (
+  SELECT billing_provider_npi_num AS provider_npi,
+         hcpcs_code,
+         claim_from_month AS month,
+         CAST(total_claims AS INTEGER) AS claims,
+         CAST(total_paid AS DECIMAL(18,2)) AS paid,
+         CAST(total_unique_beneficiaries AS INTEGER) AS beneficiaries
+  FROM claims
+  WHERE billing_provider_npi_num IS NOT NULL AND billing_provider_npi_num <> ''
+    AND hcpcs_code IS NOT NULL AND hcpcs_code <> '')"""
+
+REFERRED_TO_CTE = """referred_to AS (
+  SELECT billing_provider_npi_num AS from_npi,
+         servicing_provider_npi_num AS to_npi,
+         claim_from_month AS month,
+         hcpcs_code,
+         CAST(total_claims AS INTEGER) AS claims,
+         CAST(total_paid AS DECIMAL(18,2)) AS paid
+  FROM claims
+  WHERE billing_provider_npi_num IS NOT NULL AND billing_provider_npi_num <> ''
+    AND servicing_provider_npi_num IS NOT NULL AND servicing_provider_npi_num <> ''
+    AND billing_provider_npi_num <> servicing_provider_npi_num)"""
+
+PAIRS_CTE = """pairs AS (
+  SELECT from_npi, to_npi,
+         CAST(count(*) AS BIGINT) AS edges,
+         CAST(sum(claims) AS BIGINT) AS claims,
+         CAST(sum(paid) AS DECIMAL(38,2)) AS paid
+  FROM referred_to GROUP BY from_npi, to_npi)"""
+
+GRAPH_CTES = ",\n".join([CLAIMS_CTE, PROVIDERS_CTE, PROCEDURES_CTE, BILLED_FOR_CTE, REFERRED_TO_CTE])
+PAIRS_CTES = ",\n".join([CLAIMS_CTE, REFERRED_TO_CTE, PAIRS_CTE])
+
+PROVIDER_NODES_SQL = f"WITH {CLAIMS_CTE},\n{PROVIDERS_CTE}\nSELECT npi FROM providers"
+PROCEDURE_NODES_SQL = f"WITH {CLAIMS_CTE},\n{PROCEDURES_CTE}\nSELECT hcpcs_code FROM procedures"
+BILLED_FOR_EDGES_SQL = f"WITH {CLAIMS_CTE},\n{BILLED_FOR_CTE}\nSELECT * FROM billed_for"
+REFERRED_TO_EDGES_SQL = f"WITH {CLAIMS_CTE},\n{REFERRED_TO_CTE}\nSELECT * FROM referred_to"
+REFERRAL_PAIRS_SQL = f"WITH {PAIRS_CTES}\nSELECT * FROM pairs"
+
+GRAPH_SUMMARY_SQL = f"""WITH {GRAPH_CTES},
+counts AS (
+  SELECT (SELECT count(*) FROM providers) AS p, (SELECT count(*) FROM procedures) AS c,
+         (SELECT count(*) FROM billed_for) AS b, (SELECT count(*) FROM referred_to) AS r)
+SELECT CAST(p AS BIGINT) AS provider_nodes, CAST(c AS BIGINT) AS procedure_nodes,
+       CAST(b AS BIGINT) AS billed_for_relationships, CAST(r AS BIGINT) AS referred_to_relationships,
+       CAST(p + c AS BIGINT) AS total_nodes, CAST(b + r AS BIGINT) AS total_relationships,
+       CAST(p + c + b + r AS BIGINT) AS row_count
+FROM counts"""
+
+CHECK_GRAPH_SQL = f"""WITH {GRAPH_CTES},
+provider_counts AS (SELECT npi, count(*) AS n FROM providers GROUP BY npi),
+procedure_counts AS (SELECT hcpcs_code, count(*) AS n FROM procedures GROUP BY hcpcs_code)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT 'provider_key_null' AS rule, (SELECT count(*) FROM providers WHERE npi IS NULL) AS violations
+  UNION ALL SELECT 'provider_key_repeated', (SELECT coalesce(sum(n), 0) FROM provider_counts WHERE npi IS NOT NULL AND n > 1)
+  UNION ALL SELECT 'procedure_key_null', (SELECT count(*) FROM procedures WHERE hcpcs_code IS NULL)
+  UNION ALL SELECT 'procedure_key_repeated', (SELECT coalesce(sum(n), 0) FROM procedure_counts WHERE hcpcs_code IS NOT NULL AND n > 1)
+  UNION ALL SELECT 'billed_for_endpoint_null', (SELECT count(*) FROM billed_for WHERE provider_npi IS NULL OR hcpcs_code IS NULL)
+  UNION ALL SELECT 'referred_to_endpoint_null', (SELECT count(*) FROM referred_to WHERE from_npi IS NULL OR to_npi IS NULL)
+  UNION ALL SELECT 'key_too_long',
+    (SELECT count(*) FROM providers WHERE length(npi) > 10)
+    + (SELECT count(*) FROM procedures WHERE length(hcpcs_code) > 10)
+    + (SELECT count(*) FROM billed_for WHERE length(provider_npi) > 10 OR length(hcpcs_code) > 10)
+    + (SELECT count(*) FROM referred_to WHERE length(from_npi) > 10 OR length(to_npi) > 10 OR length(hcpcs_code) > 10)
+  UNION ALL SELECT 'billed_for_dangling', (SELECT count(*) FROM billed_for b
+    WHERE NOT EXISTS (SELECT 1 FROM providers p WHERE p.npi = b.provider_npi)
+       OR NOT EXISTS (SELECT 1 FROM procedures c WHERE c.hcpcs_code = b.hcpcs_code))
+  UNION ALL SELECT 'referred_to_dangling', (SELECT count(*) FROM referred_to r
+    WHERE NOT EXISTS (SELECT 1 FROM providers p WHERE p.npi = r.from_npi)
+       OR NOT EXISTS (SELECT 1 FROM providers p WHERE p.npi = r.to_npi))
+  UNION ALL SELECT 'self_referral', (SELECT count(*) FROM referred_to WHERE from_npi = to_npi)
+) rules"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.numeric import MONEY_SUM_TYPE
+from claimgraph.operators.graph import PAIRS_CTES
 from claimgraph.workspace import materialize
 
 RING_SEPARATOR = ">"
@@ -74,3 +75,22 @@ def ring_members(rings: DataFrame) -> DataFrame:
     return members.groupBy("npi").agg(
         F.count(F.lit(1)).alias("rings"), F.min("length").cast("int").alias("shortest")
     )
+
+
+# Reference SQL (a recursive CTE) over the raw claims, for testing.
+
+BILLING_RINGS_SQL = f"""WITH RECURSIVE {PAIRS_CTES},
+walk(start, last, nodes, min_paid, len) AS (
+  SELECT from_npi, to_npi, [from_npi, to_npi], paid, 2 FROM pairs WHERE to_npi > from_npi
+  UNION ALL
+  SELECT w.start, p.to_npi, list_append(w.nodes, p.to_npi), least(w.min_paid, p.paid), w.len + 1
+  FROM walk w JOIN pairs p ON p.from_npi = w.last
+  WHERE w.len < 4 AND p.to_npi > w.start AND NOT list_contains(w.nodes, p.to_npi))
+SELECT array_to_string(w.nodes, '>') AS ring, CAST(w.len AS INTEGER) AS length,
+       CAST(least(w.min_paid, p.paid) AS DECIMAL(38,2)) AS min_paid
+FROM walk w JOIN pairs p ON p.from_npi = w.last AND p.to_npi = w.start"""
+
+RING_MEMBERS_SQL = f"""WITH rings AS ({BILLING_RINGS_SQL}),
+members AS (SELECT unnest(string_split(ring, '>')) AS npi, length FROM rings)
+SELECT npi, CAST(count(*) AS BIGINT) AS rings, CAST(min(length) AS INTEGER) AS shortest
+FROM members GROUP BY npi"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgraph.functions.numeric import exact_double_sum, round_half_even, thousands
+from claimgraph.functions.numeric import round_half_even_sql as _rsql
 
 MIB = 1024 * 1024
 
@@ -106,3 +107,80 @@ def phase_breakdown(runs: DataFrame) -> DataFrame:
         .select("run_id", F.lit("timing").alias("kind"), "item", "value")
         .unionByName(counts.select("run_id", F.lit("count").alias("kind"), "item", "value"))
     )
+
+
+# Reference SQL over the stored run records, for testing the reports above.
+
+RUN_LOG_CTE = """run_log AS (
+  SELECT run_id, any_value(session_id) AS session_id, any_value(name) AS name,
+         coalesce(any_value(wall_time_seconds), 0.0) AS wall_time_seconds,
+         coalesce(any_value(cpu_user_seconds), 0.0) AS cpu_user_seconds,
+         coalesce(any_value(cpu_system_seconds), 0.0) AS cpu_system_seconds,
+         coalesce(any_value(peak_memory_mb), 0.0) AS peak_memory_mb,
+         CAST(coalesce(any_value(disk_bytes), 0) AS BIGINT) AS disk_bytes,
+         CAST(coalesce(any_value(row_count), 0) AS BIGINT) AS row_count,
+         any_value(error) AS error, any_value(timestamp) AS timestamp,
+         coalesce(any_value(metadata), '{}') AS metadata
+  FROM run_records GROUP BY run_id)"""
+
+OK_RUNS_CTE = "ok_runs AS (SELECT * FROM run_log WHERE coalesce(error, '') = '')"
+
+READ_RUN_RECORDS_SQL = f"WITH {RUN_LOG_CTE}\nSELECT * FROM run_log"
+
+SUCCESSFUL_RUNS_SQL = f"WITH {RUN_LOG_CTE},\n{OK_RUNS_CTE}\nSELECT * FROM ok_runs"
+
+_RATE = "CASE WHEN wall_time_seconds > 0 AND row_count > 0 THEN row_count / wall_time_seconds ELSE 0.0 END"
+
+COMPARE_RUNS_SQL = f"""WITH {RUN_LOG_CTE},
+{OK_RUNS_CTE}
+SELECT run_id, session_id, name,
+       {_rsql("wall_time_seconds", 1)} AS wall_time_seconds,
+       {_rsql("cpu_user_seconds", 1)} AS cpu_user_seconds,
+       {_rsql("cpu_system_seconds", 1)} AS cpu_system_seconds,
+       {_rsql("peak_memory_mb", 0)} AS peak_memory_mb,
+       {_rsql("disk_bytes / 1048576.0", 1)} AS disk_mib,
+       format('{{:,}}', row_count) AS rows,
+       format('{{:,}}', CAST({_rsql(_RATE, 0)} AS BIGINT)) AS rows_per_second
+FROM ok_runs"""
+
+STACK_TOTALS_SQL = f"""WITH {RUN_LOG_CTE},
+{OK_RUNS_CTE}
+SELECT session_id, CAST(count(*) AS BIGINT) AS systems,
+       CAST(sum(CAST(wall_time_seconds AS DECIMAL(38,9))) AS DOUBLE) AS total_wall_seconds,
+       {_rsql("sum(disk_bytes) / 1048576.0", 0)} AS total_disk_mib
+FROM ok_runs GROUP BY session_id"""
+
+STACK_OFFSETS_SQL = f"""WITH {RUN_LOG_CTE},
+{OK_RUNS_CTE},
+placed AS (
+  SELECT run_id, session_id, name, CAST(wall_time_seconds AS DECIMAL(38,9)) AS wall,
+         coalesce(sum(CAST(wall_time_seconds AS DECIMAL(38,9))) OVER (
+           PARTITION BY session_id ORDER BY CAST(timestamp AS TIMESTAMPTZ), run_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+  FROM ok_runs)
+SELECT run_id, session_id, name, CAST(start AS DOUBLE) AS start_seconds,
+       CAST(start + wall AS DOUBLE) AS end_seconds
+FROM placed"""
+
+PHASE_BREAKDOWN_SQL = f"""WITH {RUN_LOG_CTE},
+graph_runs AS (SELECT run_id, metadata FROM run_log WHERE name = 'graph'),
+timing_items AS (
+  SELECT run_id, unnest(json_keys(metadata, '$.timings')) AS item, metadata
+  FROM graph_runs WHERE json_type(metadata, '$.timings') = 'OBJECT'),
+count_items AS (
+  SELECT run_id, unnest(json_keys(metadata, '$.counts')) AS item, metadata
+  FROM graph_runs WHERE json_type(metadata, '$.counts') = 'OBJECT')
+SELECT run_id, 'timing' AS kind, item,
+       CAST(json_extract(json_extract(metadata, '$.timings'), '$."' || item || '"') AS DOUBLE) AS value
+FROM timing_items WHERE item <> 'etl_overhead_seconds'
+UNION ALL
+SELECT run_id, 'timing', 'etl_overhead_seconds',
+       {_rsql('''coalesce(CAST(json_extract(metadata, '$.timings.populate_providers_seconds') AS DOUBLE), 0.0)
+         + coalesce(CAST(json_extract(metadata, '$.timings.populate_procedures_seconds') AS DOUBLE), 0.0)
+         + coalesce(CAST(json_extract(metadata, '$.timings.populate_billed_for_seconds') AS DOUBLE), 0.0)
+         + coalesce(CAST(json_extract(metadata, '$.timings.populate_referred_to_seconds') AS DOUBLE), 0.0)''', 3)}
+FROM graph_runs WHERE json_type(metadata, '$.timings') = 'OBJECT'
+UNION ALL
+SELECT run_id, 'count', item,
+       CAST(json_extract(json_extract(metadata, '$.counts'), '$."' || item || '"') AS DOUBLE)
+FROM count_items"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from claimgraph.operators.graph import CLAIMS_CTE
 
 NULL_TEXT = "\\N"
 #: Characters a value may not hold: tab, newline, carriage return, backslash, quote.
@@ -55,3 +56,14 @@ def parse_copy_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         value = F.when(raw != F.lit(NULL_TEXT), raw)
         cols.append(value.cast(f.dataType).alias(f.name))
     return lines.select(*cols)
+
+
+# Reference SQL over the raw claims: the lines the export writes.
+
+EXPORT_COPY_TEXT_SQL = f"""WITH {CLAIMS_CTE}
+SELECT concat_ws(chr(9),
+  coalesce(billing_provider_npi_num, '\\N'), coalesce(servicing_provider_npi_num, '\\N'),
+  coalesce(hcpcs_code, '\\N'), coalesce(claim_from_month, '\\N'),
+  coalesce(CAST(total_unique_beneficiaries AS VARCHAR), '\\N'), coalesce(CAST(total_claims AS VARCHAR), '\\N'),
+  coalesce(CAST(total_paid AS VARCHAR), '\\N')) AS line
+FROM claims"""

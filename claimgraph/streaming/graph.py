@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_valid_key
 from claimgraph.operators.graph import billed_for_edges, referred_to_edges
+from claimgraph.operators.graph import (
+    BILLED_FOR_CTE,
+    CLAIMS_CTE,
+    PROCEDURES_CTE,
+    PROVIDERS_CTE,
+    REFERRED_TO_CTE,
+)
 from claimgraph.sources.claims import claims_view
 from claimgraph.streaming.sources import parquet_stream
 from claimgraph.workspace import join
@@ -126,3 +133,23 @@ def stream_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = join(root, "nodes")
     run_node_stream(spark, inputs.table_path(data_dir, inputs.CLAIMS_TABLE), out, join(root, "checkpoint"))
     return spark.read.parquet(out)
+
+
+# Reference SQL over the raw claims: the tables the streams end with.
+
+STREAM_GRAPH_EDGES_SQL = f"""WITH {CLAIMS_CTE},
+{BILLED_FOR_CTE},
+{REFERRED_TO_CTE}
+SELECT 'billed_for' AS edge_type, provider_npi AS from_npi, CAST(NULL AS VARCHAR) AS to_npi, hcpcs_code, month,
+       claims, paid, beneficiaries
+FROM billed_for
+UNION ALL
+SELECT 'referred_to', from_npi, to_npi, hcpcs_code, month, claims, paid, CAST(NULL AS INTEGER)
+FROM referred_to"""
+
+STREAM_GRAPH_NODES_SQL = f"""WITH {CLAIMS_CTE},
+{PROVIDERS_CTE},
+{PROCEDURES_CTE}
+SELECT 'provider' AS node_type, npi AS node_key FROM providers
+UNION ALL
+SELECT 'procedure', hcpcs_code FROM procedures"""
