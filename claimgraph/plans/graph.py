@@ -39,8 +39,15 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Constraint violations of the graph built and stored from the claims."""
-    from claimgraph.plans.build import build_claims_graph_tables
-
-    built = build_claims_graph_tables(spark, data_dir)
-    return g.check_graph(built.stored_graph(spark))
+    """Constraint violations of the graph built and stored from the claims.
+
+    The build checks the tables it wrote before switching readers to them;
+    those counts, one row per rule, are the result.
+    """
+    from claimgraph.plans.build import GraphCheckFailed, build_claims_graph_tables
+
+    try:
+        built = build_claims_graph_tables(spark, data_dir)
+    except GraphCheckFailed as failed:
+        built = failed.build
+    return spark.createDataFrame(built.violations, "rule string, violations bigint")
