@@ -26,49 +26,87 @@ def billing_rings(pairs: DataFrame, max_len: int = 4) -> DataFrame:
 
     ``min_paid`` is the least pair payment along the cycle, ignoring NULL, and
     NULL when every pair's payment is NULL.
+
+    Cycles of up to four providers are found from paths of at most two hops:
+    a 2-cycle closes a 1-hop path, a 3-cycle closes a 2-hop path, and a 4-cycle
+    joins a 2-hop path out of the start with a 2-hop path back into it, meeting
+    at the opposite provider. No 3-hop path is ever built, so a provider with a
+    huge fan-out multiplies two-hop paths only. Longer cycles extend the
+    out-paths hop by hop.
     """
     edges = materialize(pairs.select("from_npi", "to_npi", F.col("paid").cast(MONEY_SUM_TYPE).alias("paid")))
-    # Paths s -> x with x > s: the first hop of every canonical cycle.
-    paths = materialize(
-        edges.where(F.col("to_npi") > F.col("from_npi")).select(
-            F.col("from_npi").alias("start"),
-            F.col("to_npi").alias("last"),
-            F.array("from_npi", "to_npi").alias("nodes"),
-            F.col("paid").alias("min_paid"),
-        )
-    )
-    closing = edges.select(
-        F.col("from_npi").alias("c_from"), F.col("to_npi").alias("c_to"), F.col("paid").alias("c_paid")
+    e = edges.alias("e")
+    # One hop out of the start s to a provider above s.
+    out1 = e.where(F.col("e.to_npi") > F.col("e.from_npi")).select(
+        F.col("e.from_npi").alias("start"),
+        F.col("e.to_npi").alias("last"),
+        F.array("e.from_npi", "e.to_npi").alias("nodes"),
+        F.col("e.paid").alias("min_paid"),
     )
-    rings = []
-    for length in range(2, max_len + 1):
-        closed = paths.join(
-            closing, (paths["last"] == closing["c_from"]) & (paths["start"] == closing["c_to"])
-        ).select(
-            F.concat_ws(RING_SEPARATOR, "nodes").alias("ring"),
-            F.lit(length).cast("int").alias("length"),
-            F.least("min_paid", "c_paid").cast(MONEY_SUM_TYPE).alias("min_paid"),
-        )
-        rings.append(closed)
-        if length == max_len:
-            break
-        grown = paths.join(edges, paths["last"] == edges["from_npi"]).where(
-            (F.col("to_npi") > F.col("start")) & ~F.array_contains("nodes", F.col("to_npi"))
-        )
-        paths = materialize(
-            grown.select(
-                "start",
-                F.col("to_npi").alias("last"),
-                F.concat("nodes", F.array("to_npi")).alias("nodes"),
-                F.least("min_paid", "paid").alias("min_paid"),
-            )
-        )
+    out1 = materialize(out1)
+    rings = [_close(out1, edges, 2)]
+    if max_len >= 3:
+        out2 = materialize(_extend(out1, edges))
+        rings.append(_close(out2, edges, 3))
+        if max_len >= 4:
+            rings.append(_four_cycles(out2, edges))
+        paths = out2
+        for length in range(5, max_len + 1):
+            paths = materialize(_extend(paths, edges))
+            rings.append(_close(paths, edges, length))
     out = rings[0]
     for part in rings[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Paths one hop longer, through providers above the start and not yet on the path."""
+    grown = paths.join(edges, paths["last"] == edges["from_npi"]).where(
+        (F.col("to_npi") > F.col("start")) & ~F.array_contains("nodes", F.col("to_npi"))
+    )
+    return grown.select(
+        "start",
+        F.col("to_npi").alias("last"),
+        F.concat("nodes", F.array("to_npi")).alias("nodes"),
+        F.least("min_paid", "paid").alias("min_paid"),
+    )
+
+
+def _close(paths: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """Cycles formed by a pair from a path's last provider back to its start."""
+    back = edges.select(F.col("from_npi").alias("c_from"), F.col("to_npi").alias("c_to"), F.col("paid").alias("c_paid"))
+    closed = paths.join(back, (paths["last"] == back["c_from"]) & (paths["start"] == back["c_to"]))
+    return closed.select(
+        F.concat_ws(RING_SEPARATOR, "nodes").alias("ring"),
+        F.lit(length).cast("int").alias("length"),
+        F.least("min_paid", "c_paid").cast(MONEY_SUM_TYPE).alias("min_paid"),
+    )
+
+
+def _four_cycles(out2: DataFrame, edges: DataFrame) -> DataFrame:
+    """s > a > b > c > s from a 2-hop path out of s and a 2-hop path from b back to s."""
+    first, second = edges.alias("f"), edges.alias("g")
+    # b -> c -> s with s the smallest of the three.
+    back2 = first.join(second, F.col("f.to_npi") == F.col("g.from_npi")).where(
+        (F.col("g.to_npi") < F.col("f.from_npi")) & (F.col("g.to_npi") < F.col("f.to_npi"))
+    ).select(
+        F.col("g.to_npi").alias("b_start"),
+        F.col("f.from_npi").alias("b_mid"),
+        F.col("f.to_npi").alias("c"),
+        F.least(F.col("f.paid"), F.col("g.paid")).alias("back_paid"),
+    )
+    back2 = materialize(back2)
+    met = out2.join(back2, (out2["start"] == back2["b_start"]) & (out2["last"] == back2["b_mid"])).where(
+        ~F.array_contains("nodes", F.col("c"))
+    )
+    return met.select(
+        F.concat_ws(RING_SEPARATOR, F.concat("nodes", F.array("c"))).alias("ring"),
+        F.lit(4).cast("int").alias("length"),
+        F.least("min_paid", "back_paid").cast(MONEY_SUM_TYPE).alias("min_paid"),
+    )
+
+
 def ring_members(rings: DataFrame) -> DataFrame:
     """Per provider in at least one ring: how many rings, and the shortest length."""
     members = rings.select(F.explode(F.split("ring", RING_SEPARATOR, -1)).alias("npi"), "length")
