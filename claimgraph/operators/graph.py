@@ -67,11 +67,14 @@ def procedure_nodes(claims: DataFrame) -> DataFrame:
     return claims.where(is_valid_key(CODE)).select(F.col(CODE).alias("hcpcs_code")).distinct()
 
 
-def billed_for_edges(claims: DataFrame) -> DataFrame:
-    """One provider -> procedure edge per row with a valid billing NPI and code."""
-    return claims.where(is_valid_key(BILLING) & is_valid_key(CODE)).select(
-        F.col(BILLING).alias("provider_npi"),
-        F.col(CODE).alias("hcpcs_code"),
+def edge_attributes(claims: DataFrame) -> DataFrame:
+    """Claim rows with the edge measures: month as text, 32-bit counts, decimal payment.
+
+    The narrowing fails the job when a count does not fit 32 bits; NULL, zero
+    and negative measures pass unchanged.
+    """
+    return claims.select(
+        "*",
         F.col(MONTH).cast("string").alias("month"),
         to_int32(CLAIMS, "claims").alias("claims"),
         to_money(PAID).alias("paid"),
@@ -79,15 +82,29 @@ def billed_for_edges(claims: DataFrame) -> DataFrame:
     )
 
 
+def billed_for_edges(claims: DataFrame) -> DataFrame:
+    """One provider -> procedure edge per row with a valid billing NPI and code."""
+    rows = edge_attributes(claims.where(is_valid_key(BILLING) & is_valid_key(CODE)))
+    return rows.select(
+        F.col(BILLING).alias("provider_npi"),
+        F.col(CODE).alias("hcpcs_code"),
+        "month",
+        "claims",
+        "paid",
+        "beneficiaries",
+    )
+
+
 def referred_to_edges(claims: DataFrame) -> DataFrame:
     """One billing -> servicing edge per row with two valid, different NPIs."""
-    return claims.where(distinct_valid_pair(BILLING, SERVICING)).select(
+    rows = edge_attributes(claims.where(distinct_valid_pair(BILLING, SERVICING)))
+    return rows.select(
         F.col(BILLING).alias("from_npi"),
         F.col(SERVICING).alias("to_npi"),
-        F.col(MONTH).cast("string").alias("month"),
+        "month",
         F.col(CODE).alias("hcpcs_code"),
-        to_int32(CLAIMS, "claims").alias("claims"),
-        to_money(PAID).alias("paid"),
+        "claims",
+        "paid",
     )
 
 

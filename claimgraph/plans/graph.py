@@ -51,3 +51,10 @@ def check_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     except GraphCheckFailed as failed:
         built = failed.build
     return spark.createDataFrame(built.violations, "rule string, violations bigint")
+
+
+def provider_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing and referral figures of every provider, for ranking leads."""
+    from claimgraph.operators.activity import provider_activity as activity
+
+    return activity(g.graph_from_claims(inputs.claims(spark, data_dir)))

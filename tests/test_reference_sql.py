@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from claimgraph.operators import activity as activity_sql
 from claimgraph.operators import claims as claim_sql
 from claimgraph.operators import communities as community_sql
 from claimgraph.operators import graph as graph_sql
@@ -30,6 +31,7 @@ CASES = {
     "referred_to_edges": (graph.referred_to_edges, graph_sql.REFERRED_TO_EDGES_SQL),
     "referral_pairs": (graph.referral_pairs, graph_sql.REFERRAL_PAIRS_SQL),
     "graph_summary": (graph.graph_summary, graph_sql.GRAPH_SUMMARY_SQL),
+    "provider_activity": (graph.provider_activity, activity_sql.PROVIDER_ACTIVITY_SQL),
     "build_claims_graph": (build.build_claims_graph, graph_sql.GRAPH_SUMMARY_SQL),
     "check_graph": (graph.check_graph, graph_sql.CHECK_GRAPH_SQL),
     "normalize_columns": (claims.normalize_columns, claim_sql.NORMALIZED_CLAIMS_SQL),
