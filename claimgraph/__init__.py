@@ -1,0 +1 @@
+"""claimgraph: claims ingestion, profiling and provider-graph analytics on Spark."""

@@ -12,12 +12,13 @@ smallest label in text order. Rounds stop when no label changes, or after
 Per round this is one join of the tie list with the labels, a grouped sum per
 (provider, label) that is combined map-side, and a grouped arg-max per provider.
 Scores are integer sums and the tie-break is total, so the result does not
-depend on row order or partitioning. Labels are checkpointed every round.
+depend on row order or partitioning. Labels are checkpointed every round, and
+the count of changed labels is observed during that write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from claimgraph.operators.graph import PAIRS_CTES
 
@@ -39,7 +40,7 @@ def provider_communities(pairs: DataFrame, max_rounds: int = 10) -> DataFrame:
     ties = materialize(undirected_ties(pairs))
     heaviest = materialize(ties.groupBy("npi").agg(F.max("w").alias("self_w")))
     labels = materialize(heaviest.select("npi", F.col("npi").alias("label")))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         neighbour_votes = ties.join(
             labels.select(F.col("npi").alias("neighbour"), F.col("label")), "neighbour"
         ).select("npi", "label", "w")
@@ -49,15 +50,14 @@ def provider_communities(pairs: DataFrame, max_rounds: int = 10) -> DataFrame:
         best = scores.groupBy("npi").agg(
             F.min_by("label", F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("label")
         )
-        updated = materialize(best)
-        changed = (
-            updated.join(labels.select("npi", F.col("label").alias("previous")), "npi")
-            .where(F.col("label") != F.col("previous"))
-            .limit(1)
-            .count()
+        # Every provider votes for itself, so each has a previous label; the
+        # number of changed labels is observed while the round is checkpointed.
+        compared = best.join(labels.select("npi", F.col("label").alias("previous")), "npi").select(
+            "npi", "label", (F.col("label") != F.col("previous")).alias("changed")
         )
-        labels = updated
-        if changed == 0:
+        obs = Observation(f"label_round_{round_no}")
+        labels = materialize(compared.observe(obs, F.count_if("changed").alias("changed"))).select("npi", "label")
+        if obs.get["changed"] == 0:
             break
     return labels.select("npi", F.col("label").alias("community"))
 

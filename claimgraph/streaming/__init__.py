@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental load, graph streams and load progress."""

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph.functions.keys import is_valid_key
-from claimgraph.operators.graph import billed_for_edges, referred_to_edges
 from claimgraph.operators.graph import (
     BILLED_FOR_CTE,
     CLAIMS_CTE,
     PROCEDURES_CTE,
     PROVIDERS_CTE,
     REFERRED_TO_CTE,
+    billed_for_edges,
+    referred_to_edges,
 )
 from claimgraph.sources.claims import claims_view
 from claimgraph.streaming.sources import parquet_stream

@@ -51,21 +51,17 @@ class IncrementalLoad:
 
 
 def _load_identity(spark: SparkSession, load: IncrementalLoad) -> dict:
-    """The load's id and start time, kept beside its checkpoint across restarts."""
+    """The load's id and start time, kept beside its checkpoint across restarts.
+
+    The first start writes them; a restart's write is ignored because the
+    marker exists, so every start reads back the first start's values.
+    """
     marker = join(load.checkpoint_path, "load")
-    try:
-        row = spark.read.schema("load_id bigint, started double").json(marker).first()
-    except Exception as err:  # first start of this load
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        row = None
-    if row is not None:
-        return {"load_id": row["load_id"], "started": row["started"]}
-    identity = {"load_id": new_id(), "started": time.time()}
-    spark.createDataFrame([(identity["load_id"], identity["started"])], "load_id bigint, started double").coalesce(
-        1
-    ).write.mode("overwrite").json(marker)
-    return identity
+    schema = "load_id bigint, started double"
+    candidate = spark.createDataFrame([(new_id(), time.time())], schema)
+    candidate.coalesce(1).write.mode("ignore").json(marker)
+    row = spark.read.schema(schema).json(marker).first()
+    return {"load_id": row["load_id"], "started": row["started"]}
 
 
 def run_incremental_load(
@@ -112,13 +108,11 @@ def run_incremental_load(
 
 def _write_progress(spark: SparkSession, load: IncrementalLoad, event: DataFrame, batch_no: int) -> None:
     """The progress record after ``batch_no``: rows so far over the committed batches."""
-    try:
+    before = 0
+    if batch_no > 1:
+        # Batches commit in order, so every earlier batch's event is written.
         earlier = spark.read.parquet(load.events_path).where(F.col("batch_no") < batch_no)
         before = int(earlier.agg(F.coalesce(F.sum("batch_rows"), F.lit(0))).first()[0])
-    except Exception as err:  # no earlier batch folder yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER" not in str(err):
-            raise
-        before = 0
     record = event.select(
         F.col("load_id"),
         F.col("batch_no"),
