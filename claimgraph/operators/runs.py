@@ -9,13 +9,16 @@ of the double; totals are summed exactly so they do not depend on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.numeric import exact_double_sum, round_half_even, thousands
 from claimgraph.functions.numeric import round_half_even_sql as _rsql
+from claimgraph.functions.windows import blocked_running_sum
 
 MIB = 1024 * 1024
+#: Width of the time blocks of the back-to-back running sum.
+OFFSET_BLOCK_SECONDS = 3600
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:
@@ -56,19 +59,27 @@ def stack_offsets(runs: DataFrame) -> DataFrame:
     """Start and end offset of each successful run when a session's runs go back to back.
 
     Runs are ordered by their timestamp read as an instant, ties by run_id; the
-    running sum is over exact decimals, so offsets do not drift with order.
+    running sum is over exact decimals, so offsets do not drift with order, and
+    it runs hour block by hour block, so a session with most of the runs is
+    still spread over many tasks.
     """
     ok = successful_runs(runs).withColumn("_at", F.col("timestamp").cast("timestamp"))
-    order = Window.partitionBy("session_id").orderBy("_at", "run_id")
     wall = F.col("wall_time_seconds").cast("decimal(38,9)")
-    earlier = F.sum(wall).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.coalesce(earlier, F.lit(0).cast("decimal(38,9)"))
-    return ok.select(
+    placed = blocked_running_sum(
+        ok,
+        group=["session_id"],
+        block=F.floor(F.unix_seconds("_at") / F.lit(OFFSET_BLOCK_SECONDS)),
+        order=["_at", "run_id"],
+        value=wall,
+        name="_start",
+        include_current=False,
+    )
+    return placed.select(
         "run_id",
         "session_id",
         "name",
-        start.cast("double").alias("start_seconds"),
-        (start + wall).cast("double").alias("end_seconds"),
+        F.col("_start").cast("double").alias("start_seconds"),
+        (F.col("_start") + wall).cast("double").alias("end_seconds"),
     )
 
 

@@ -5,14 +5,16 @@ of its rows, each into its own batch folder of the two edge tables. A replayed
 batch (after a stop) rewrites its folders with the same rows, so no edge is
 lost or repeated, while repeated claim rows still give repeated edges.
 
-Nodes need state: a key seen in many batches is written once. Streaming
-``dropDuplicates`` keeps the keys written so far in the state store, and the
-file sink's commit log makes each batch's output visible exactly once; a
-restart from the checkpoint restores both.
+Nodes need state: a key seen in many batches is written once. The node table
+written so far is that state: each batch writes only keys it does not hold,
+and the stream's checkpoint says which batches are done, so a restart resumes
+at the first unfinished batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +62,26 @@ def _tagged_referred(edges: DataFrame) -> DataFrame:
 
 
 def run_edge_stream(
-    spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int = 1,
+    after_commit: Callable[[int], None] | None = None,
 ) -> None:
-    """Append each micro-batch's edges to ``billed_for`` and ``referred_to`` below ``output_path``."""
+    """Append each micro-batch's edges to ``billed_for`` and ``referred_to`` below ``output_path``.
+
+    ``after_commit(batch_id)`` runs after a batch is written, before the stream
+    marks it done.
+    """
     claims = claims_view(parquet_stream(spark, source_path, max_files_per_trigger))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         folder = f"batch={batch_id}"
         billed_for_edges(batch).write.mode("overwrite").parquet(join(output_path, "billed_for", folder))
         referred_to_edges(batch).write.mode("overwrite").parquet(join(output_path, "referred_to", folder))
+        if after_commit:
+            after_commit(batch_id)
 
     query = (
         claims.writeStream.foreachBatch(commit)
@@ -98,15 +111,34 @@ def node_keys(claims: DataFrame) -> DataFrame:
 
 
 def run_node_stream(
-    spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int = 1,
+    after_commit: Callable[[int], None] | None = None,
 ) -> None:
-    """Append each node key the first time it is seen to the node table at ``output_path``."""
+    """Append each node key the first time it is seen to the node table at ``output_path``.
+
+    Each micro-batch's keys are made distinct first, an aggregate that
+    collapses a hot provider on the map side; keys already written by earlier
+    batches are then removed by an anti join with the stored nodes, and the
+    rest go into the batch's own folder. A replayed batch compares against the
+    batches before it only and rewrites its folder, so no key is written twice.
+    """
     claims = claims_view(parquet_stream(spark, source_path, max_files_per_trigger))
-    new_keys = node_keys(claims).dropDuplicates(["node_type", "node_key"])
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        keys = node_keys(batch).distinct()
+        if batch_id > 0:
+            written = spark.read.parquet(output_path).where(F.col("batch") < batch_id).select("node_type", "node_key")
+            keys = keys.join(written, ["node_type", "node_key"], "left_anti")
+        keys.write.mode("overwrite").parquet(join(output_path, f"batch={batch_id}"))
+        if after_commit:
+            after_commit(batch_id)
+
     query = (
-        new_keys.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output_path)
+        claims.writeStream.foreachBatch(commit)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -114,6 +146,11 @@ def run_node_stream(
     query.awaitTermination()
 
 
+def streamed_nodes(spark: SparkSession, output_path: str) -> DataFrame:
+    """The node keys written so far."""
+    return spark.read.parquet(output_path).select("node_type", "node_key")
+
+
 def stream_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw claims into the two edge tables and return the written edges."""
     from claimgraph.plans import inputs
@@ -133,7 +170,7 @@ def stream_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "node_stream")
     out = join(root, "nodes")
     run_node_stream(spark, inputs.table_path(data_dir, inputs.CLAIMS_TABLE), out, join(root, "checkpoint"))
-    return spark.read.parquet(out)
+    return streamed_nodes(spark, out)
 
 
 # Reference SQL over the raw claims: the tables the streams end with.

@@ -148,3 +148,26 @@ def test_hops_match_breadth_first_search(spark, pairs, sources):
     src = spark.createDataFrame([(s,) for s in sources], "source string").distinct()
     got = {(r["source"], r["npi"]): r["distance"] for r in shortest_hops(_pairs_frame(spark, pairs), src).collect()}
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["g1", "g2"]), st.integers(0, 40), st.integers(-5, 9)), max_size=30),
+    st.integers(1, 7),
+    st.booleans(),
+)
+def test_blocked_running_sum_matches_cumulative_sum(spark, rows, block_size, include_current):
+    from pyspark.sql import functions as F
+
+    from claimgraph.functions.windows import blocked_running_sum
+
+    # One row per (group, order) so the order is total.
+    unique = list({(g, o): (g, o, v) for g, o, v in rows}.values())
+    df = spark.createDataFrame(unique, "g string, o int, v bigint")
+    out = blocked_running_sum(
+        df, ["g"], F.floor(F.col("o") / F.lit(block_size)), ["o"], F.col("v"), "s", include_current=include_current
+    )
+    want = {}
+    for g, o, _ in unique:
+        want[(g, o)] = sum(v for g2, o2, v in unique if g2 == g and (o2 <= o if include_current else o2 < o))
+    assert {(r["g"], r["o"]): r["s"] for r in out.collect()} == want

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimgraph.operators.graph import billed_for_edges, provider_nodes, referred_to_edges
 from claimgraph.operators.loads import load_progress
 from claimgraph.sources.claims import claims_view, conform_claims
-from claimgraph.streaming.graph import run_edge_stream, run_node_stream, streamed_edges
+from claimgraph.streaming.graph import run_edge_stream, run_node_stream, streamed_edges, streamed_nodes
 from claimgraph.streaming.incremental import IncrementalLoad, loaded_table, run_incremental_load
 from claimgraph.streaming.progress import current_progress, run_progress_stream
 from tests.helpers import as_bag, spark_rows
@@ -57,10 +57,20 @@ def test_incremental_load_resumes_after_stop(spark, claim_files, tmp_path):
     assert progress.where(F.col("batch_no") == 4).first()["rows_loaded"] == len(expected)
 
 
+def _stop_at(batch_id: int):
+    def hook(done: int) -> None:
+        if done == batch_id:
+            raise Stop("stopped")
+
+    return hook
+
+
 def test_edge_stream_gives_each_edge_once_across_restart(spark, claim_files, tmp_path):
     out, ckpt = str(tmp_path / "edges"), str(tmp_path / "ckpt")
-    run_edge_stream(spark, claim_files, out, ckpt, max_files_per_trigger=2)
-    run_edge_stream(spark, claim_files, out, ckpt, max_files_per_trigger=2)
+    with pytest.raises(Exception):
+        run_edge_stream(spark, claim_files, out, ckpt, max_files_per_trigger=1, after_commit=_stop_at(1))
+    run_edge_stream(spark, claim_files, out, ckpt, max_files_per_trigger=1)
+    run_edge_stream(spark, claim_files, out, ckpt, max_files_per_trigger=1)
     claims = claims_view(spark.read.parquet(claim_files))
     edges = streamed_edges(spark, out)
     assert edges.where("edge_type = 'billed_for'").count() == billed_for_edges(claims).count()
@@ -69,9 +79,11 @@ def test_edge_stream_gives_each_edge_once_across_restart(spark, claim_files, tmp
 
 def test_node_stream_writes_each_key_once(spark, claim_files, tmp_path):
     out, ckpt = str(tmp_path / "nodes"), str(tmp_path / "ckpt")
+    with pytest.raises(Exception):
+        run_node_stream(spark, claim_files, out, ckpt, max_files_per_trigger=1, after_commit=_stop_at(2))
     run_node_stream(spark, claim_files, out, ckpt, max_files_per_trigger=1)
     run_node_stream(spark, claim_files, out, ckpt, max_files_per_trigger=1)
-    nodes = spark.read.parquet(out)
+    nodes = streamed_nodes(spark, out)
     assert nodes.count() == nodes.distinct().count()
     providers = sorted(r[0] for r in nodes.where("node_type = 'provider'").select("node_key").collect())
     assert providers == sorted(r[0] for r in provider_nodes(claims_view(spark.read.parquet(claim_files))).collect())
