@@ -13,7 +13,7 @@ from claimgraph.plans import inputs
 from claimgraph.sources.claims import ClaimsFormatError, claims_view, conform_claims
 from claimgraph.sources.copytext import copy_lines
 from claimgraph.sources.files import UnverifiedFiles, file_checksums, require_verified, verify_files
-from tests.helpers import write_claims
+from tests.helpers import RAW_CLAIMS_SCHEMA, write_claims
 
 # Made-up claim rows for the tests.
 GOOD = ("1000000001", "1000000002", "99213", "2024-01", 12, 20, 100.5)
@@ -96,3 +96,12 @@ def test_empty_file_hashes_to_zero_bytes(spark):
     row = file_checksums(files).first()
     assert row["length"] == 0
     assert row["sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_binding_by_name_reorders_columns(spark, tmp_path):
+    reordered = pa.schema(list(reversed(list(RAW_CLAIMS_SCHEMA))))
+    folder = write_claims(str(tmp_path), [tuple(reversed(GOOD))], schema=reordered)
+    by_name = conform_claims(_raw(spark, folder), by="name").first()
+    assert tuple(by_name) == GOOD
+    by_position = conform_claims(_raw(spark, folder).select(*RAW_CLAIMS_SCHEMA.names))
+    assert tuple(by_position.first()) == GOOD
