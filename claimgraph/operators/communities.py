@@ -12,8 +12,7 @@ smallest label in text order. Rounds stop when no label changes, or after
 Per round this is one join of the tie list with the labels, a grouped sum per
 (provider, label) that is combined map-side, and a grouped arg-max per provider.
 Scores are integer sums and the tie-break is total, so the result does not
-depend on row order or partitioning. Labels are checkpointed every round, and
-the count of changed labels is observed during that write.
+depend on row order or partitioning.
 """
 
 from __future__ import annotations
@@ -35,28 +34,51 @@ def undirected_ties(pairs: DataFrame) -> DataFrame:
     return both.groupBy("npi", "neighbour").agg(F.sum("c").cast("bigint").alias("w"))
 
 
+def _propagate(labels: DataFrame, ties: DataFrame, heaviest: DataFrame) -> DataFrame:
+    """One synchronous round: every provider takes its best-scoring label.
+
+    Returns (npi, label, changed), ``changed`` marking labels this round moved.
+    """
+    neighbour_votes = ties.join(labels.select(F.col("npi").alias("neighbour"), F.col("label")), "neighbour").select(
+        "npi", "label", "w"
+    )
+    self_votes = labels.join(heaviest, "npi").select("npi", "label", F.col("self_w").alias("w"))
+    scores = neighbour_votes.unionByName(self_votes).groupBy("npi", "label").agg(F.sum("w").alias("score"))
+    # Highest score first, then the smallest label.
+    best = scores.groupBy("npi").agg(
+        F.min_by("label", F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("label")
+    )
+    # Every provider votes for itself, so each has a previous label.
+    return best.join(labels.select("npi", F.col("label").alias("previous")), "npi").select(
+        "npi", "label", (F.col("label") != F.col("previous")).alias("changed")
+    )
+
+
+#: Label-propagation rounds planned together between two checkpoints.
+ROUNDS_PER_CHECKPOINT = 2
+
+
 def provider_communities(pairs: DataFrame, max_rounds: int = 10) -> DataFrame:
-    """Final label (community) of every provider that occurs in a pair."""
+    """Final label (community) of every provider that occurs in a pair.
+
+    Rounds are planned two at a time and checkpointed together; the number of
+    labels the last round changed is observed while they are written. A round
+    after a quiet one changes nothing either, so stopping after a quiet second
+    round gives the same labels as stopping at the first quiet round.
+    """
     ties = materialize(undirected_ties(pairs))
     heaviest = materialize(ties.groupBy("npi").agg(F.max("w").alias("self_w")))
     labels = materialize(heaviest.select("npi", F.col("npi").alias("label")))
-    for round_no in range(1, max_rounds + 1):
-        neighbour_votes = ties.join(
-            labels.select(F.col("npi").alias("neighbour"), F.col("label")), "neighbour"
-        ).select("npi", "label", "w")
-        self_votes = labels.join(heaviest, "npi").select("npi", "label", F.col("self_w").alias("w"))
-        scores = neighbour_votes.unionByName(self_votes).groupBy("npi", "label").agg(F.sum("w").alias("score"))
-        # Highest score first, then the smallest label.
-        best = scores.groupBy("npi").agg(
-            F.min_by("label", F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("label")
-        )
-        # Every provider votes for itself, so each has a previous label; the
-        # number of changed labels is observed while the round is checkpointed.
-        compared = best.join(labels.select("npi", F.col("label").alias("previous")), "npi").select(
-            "npi", "label", (F.col("label") != F.col("previous")).alias("changed")
-        )
-        obs = Observation(f"label_round_{round_no}")
-        labels = materialize(compared.observe(obs, F.count_if("changed").alias("changed"))).select("npi", "label")
+    done = 0
+    while done < max_rounds:
+        steps = min(ROUNDS_PER_CHECKPOINT, max_rounds - done)
+        current = labels
+        for _ in range(steps):
+            moved = _propagate(current, ties, heaviest)
+            current = moved.select("npi", "label")
+        done += steps
+        obs = Observation(f"label_rounds_{done}")
+        labels = materialize(moved.observe(obs, F.count_if("changed").alias("changed"))).select("npi", "label")
         if obs.get["changed"] == 0:
             break
     return labels.select("npi", F.col("label").alias("community"))
