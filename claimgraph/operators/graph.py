@@ -152,23 +152,38 @@ def summary_row(spark, counts: dict[str, int]) -> DataFrame:
 
 
 def graph_summary(claims: DataFrame) -> DataFrame:
-    """Node and edge counts of the graph the claims give, in one scan.
-
-    Each row is exploded into its two provider roles; edge counts are taken on
-    the first copy only, and the two distinct counts are exact.
+    """Node and edge counts of the graph the claims give, in one scan and one shuffle.
+
+    Each claim row becomes up to three (kind, key) rows: its billing and
+    servicing numbers as providers and its code as a procedure, valid keys
+    only. The billing row also carries the row's two edge flags (both edge
+    kinds need a valid billing number). Grouping by (kind, key) combines
+    map-side, so only distinct keys are shuffled; the second aggregate counts
+    the groups per kind and sums the flags.
     """
-    exploded = claims.select(
-        F.posexplode(F.array(F.col(BILLING), F.col(SERVICING))).alias("role", "npi"),
-        F.col(BILLING),
-        F.col(SERVICING),
-        F.col(CODE),
+    billed = is_valid_key(BILLING) & is_valid_key(CODE)
+    referred = distinct_valid_pair(BILLING, SERVICING)
+    def key_row(kind: str, key: F.Column, billed_flag: F.Column, referred_flag: F.Column) -> F.Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            key.alias("key"),
+            billed_flag.cast("bigint").alias("billed"),
+            referred_flag.cast("bigint").alias("referred"),
+        )
+
+    none = F.lit(0)
+    tagged = F.array(
+        key_row("provider", valid_key(BILLING), billed, referred),
+        key_row("provider", valid_key(SERVICING), none, none),
+        key_row("procedure", valid_key(CODE), none, none),
     )
-    first = F.col("role") == 0
-    counts = exploded.agg(
-        F.count_distinct(valid_key("npi")).alias("provider_nodes"),
-        F.count_distinct(F.when(first, valid_key(CODE))).alias("procedure_nodes"),
-        F.count_if(first & is_valid_key(BILLING) & is_valid_key(CODE)).alias("billed_for_relationships"),
-        F.count_if(first & distinct_valid_pair(BILLING, SERVICING)).alias("referred_to_relationships"),
+    keys = claims.select(F.explode(tagged).alias("t")).select("t.*").where(F.col("key").isNotNull())
+    per_key = keys.groupBy("kind", "key").agg(F.sum("billed").alias("billed"), F.sum("referred").alias("referred"))
+    counts = per_key.agg(
+        F.count_if(F.col("kind") == "provider").alias("provider_nodes"),
+        F.count_if(F.col("kind") == "procedure").alias("procedure_nodes"),
+        F.sum("billed").alias("billed_for_relationships"),
+        F.sum("referred").alias("referred_to_relationships"),
     )
     p, c, b, r = (F.coalesce(F.col(n), F.lit(0)).cast("bigint") for n in GRAPH_SUMMARY_COLUMNS[:4])
     return counts.select(
