@@ -81,8 +81,15 @@ def run_incremental_load(
     total_rows = source.count()
     stream = conform_claims(parquet_stream(spark, source_path, max_files_per_trigger))
 
+    # Rows committed before the batch being written. Batches run one after
+    # another, so the total is carried from batch to batch; after a restart it
+    # is read once from the committed batch events.
+    running: dict[str, int] = {}
+
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch_no = batch_id + 1
+        if running.get("next_batch") != batch_no:
+            running["rows_before"] = _rows_before(spark, load, batch_no)
         obs = Observation(f"incremental_batch_{batch_id}")
         counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("overwrite").parquet(join(load.table_path, f"{BATCH_COLUMN}={batch_no}"))
@@ -92,7 +99,9 @@ def run_incremental_load(
             [(identity["load_id"], batch_no, rows, total_rows, time.time() - identity["started"], now)], BATCH_SCHEMA
         )
         event.write.mode("overwrite").parquet(join(load.events_path, f"batch_no={batch_no}"))
-        _write_progress(spark, load, event, batch_no)
+        _write_progress(load, event, batch_no, running["rows_before"])
+        running["rows_before"] += rows
+        running["next_batch"] = batch_no + 1
         if after_commit:
             after_commit(batch_no, rows)
 
@@ -106,13 +115,17 @@ def run_incremental_load(
     return reconcile_incremental(spark, load, total_rows)
 
 
-def _write_progress(spark: SparkSession, load: IncrementalLoad, event: DataFrame, batch_no: int) -> None:
+def _rows_before(spark: SparkSession, load: IncrementalLoad, batch_no: int) -> int:
+    """Rows of the batches committed before ``batch_no``, from their events."""
+    if batch_no <= 1:
+        return 0
+    # Batches commit in order, so every earlier batch's event is written.
+    earlier = spark.read.parquet(load.events_path).where(F.col("batch_no") < batch_no)
+    return int(earlier.agg(F.coalesce(F.sum("batch_rows"), F.lit(0))).first()[0])
+
+
+def _write_progress(load: IncrementalLoad, event: DataFrame, batch_no: int, before: int) -> None:
     """The progress record after ``batch_no``: rows so far over the committed batches."""
-    before = 0
-    if batch_no > 1:
-        # Batches commit in order, so every earlier batch's event is written.
-        earlier = spark.read.parquet(load.events_path).where(F.col("batch_no") < batch_no)
-        before = int(earlier.agg(F.coalesce(F.sum("batch_rows"), F.lit(0))).first()[0])
     record = event.select(
         F.col("load_id"),
         F.col("batch_no"),
