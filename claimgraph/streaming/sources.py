@@ -14,11 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from claimgraph.workspace import local_path
 
 
-def stream_location(path: str) -> tuple[str, str | None]:
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder.
+
+    Local paths are asked directly; others are listed by Spark, where a file
+    lists as exactly itself.
+    """
+    if "://" not in path or path.startswith("file:"):
+        return os.path.isfile(local_path(path))
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return len(listed) == 1 and listed[0]["path"].rstrip("/").endswith(path.rstrip("/").split("://", 1)[-1])
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(folder, glob) to stream ``path``: the folder itself, or a file's folder and name."""
-    plain = local_path(path)
-    if os.path.isfile(plain):
-        folder, name = os.path.split(path.rstrip("/"))
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return folder, name
     return path, None
 
@@ -30,7 +41,7 @@ def parquet_stream(
     pattern: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files at ``path``, schema from the files."""
-    folder, glob = stream_location(path)
+    folder, glob = stream_location(spark, path)
     glob = pattern or glob
     batch_reader = spark.read
     reader = spark.readStream
