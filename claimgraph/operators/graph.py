@@ -242,36 +242,53 @@ def _key_rules(nodes: DataFrame, key: str, prefix: str) -> DataFrame:
     )
 
 
-def _dangling(edges: DataFrame, a: str, b: str, a_nodes: DataFrame, b_nodes: DataFrame) -> DataFrame:
+def _endpoint_pairs(edges: DataFrame, a: str, b: str, *long_cols: str) -> DataFrame:
+    """Edges collapsed to one row per (a, b) endpoint pair: edge count and over-long keys.
+
+    This is the only scan of an edge table the checks make; partial
+    aggregation combines a hot pair's edges map-side before the shuffle.
+    """
+    return edges.groupBy(a, b).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(_too_long(a, b, *long_cols)).alias("too_long"),
+    )
+
+
+def _dangling(per_pair: DataFrame, a: str, b: str, a_nodes: DataFrame, b_nodes: DataFrame) -> DataFrame:
     """Edge rows whose ``a`` endpoint is not in ``a_nodes`` or ``b`` not in ``b_nodes``.
 
-    Edges are first collapsed to one row per endpoint pair with a count, so the
-    anti joins shuffle distinct pairs rather than every edge.
+    Works on the collapsed endpoint pairs, so the anti joins shuffle distinct
+    pairs rather than every edge.
     """
-    per_pair = edges.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
     ak = a_nodes.select(F.col(a_nodes.columns[0]).alias("_a")).distinct()
     bk = b_nodes.select(F.col(b_nodes.columns[0]).alias("_b")).distinct()
     missing_a = per_pair.join(ak, per_pair[a] == ak["_a"], "left_anti")
     has_a = per_pair.join(ak, per_pair[a] == ak["_a"], "left_semi")
     missing_b = has_a.join(bk, has_a[b] == bk["_b"], "left_anti")
-    return missing_a.unionByName(missing_b).agg(F.sum("n").alias("n"))
+    return missing_a.select("n").unionByName(missing_b.select("n")).agg(F.sum("n").alias("n"))
 
 
 def check_graph(graph: Graph) -> DataFrame:
     """Violations of the graph's declared constraints, one row per rule."""
     prov = _key_rules(graph.providers, "npi", "provider")
     proc = _key_rules(graph.procedures, "hcpcs_code", "procedure")
-    bf = graph.billed_for.agg(
-        F.count_if(F.col("provider_npi").isNull() | F.col("hcpcs_code").isNull()).alias("billed_for_endpoint_null"),
-        F.count_if(_too_long("provider_npi", "hcpcs_code")).alias("too_long"),
+    bf_pairs = _endpoint_pairs(graph.billed_for, "provider_npi", "hcpcs_code")
+    rt_pairs = _endpoint_pairs(graph.referred_to, "from_npi", "to_npi", "hcpcs_code")
+    bf = bf_pairs.agg(
+        F.sum(F.when(F.col("provider_npi").isNull() | F.col("hcpcs_code").isNull(), F.col("n"))).alias(
+            "billed_for_endpoint_null"
+        ),
+        F.sum("too_long").alias("too_long"),
     )
-    rt = graph.referred_to.agg(
-        F.count_if(F.col("from_npi").isNull() | F.col("to_npi").isNull()).alias("referred_to_endpoint_null"),
-        F.count_if(_too_long("from_npi", "to_npi", "hcpcs_code")).alias("too_long"),
-        F.count_if(F.col("from_npi") == F.col("to_npi")).alias("self_referral"),
+    rt = rt_pairs.agg(
+        F.sum(F.when(F.col("from_npi").isNull() | F.col("to_npi").isNull(), F.col("n"))).alias(
+            "referred_to_endpoint_null"
+        ),
+        F.sum("too_long").alias("too_long"),
+        F.sum(F.when(F.col("from_npi") == F.col("to_npi"), F.col("n"))).alias("self_referral"),
     )
-    bd = _dangling(graph.billed_for, "provider_npi", "hcpcs_code", graph.providers, graph.procedures)
-    rd = _dangling(graph.referred_to, "from_npi", "to_npi", graph.providers, graph.providers)
+    bd = _dangling(bf_pairs, "provider_npi", "hcpcs_code", graph.providers, graph.procedures)
+    rd = _dangling(rt_pairs, "from_npi", "to_npi", graph.providers, graph.providers)
 
     def rows(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
         stack = ", ".join(f"'{rule}', CAST(coalesce(`{col}`, 0) AS BIGINT)" for rule, col in pairs.items())
