@@ -82,6 +82,7 @@ def ship_package(spark: SparkSession) -> None:
     and added with ``addPyFile``.
     """
     import importlib.util
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -94,14 +95,30 @@ def ship_package(spark: SparkSession) -> None:
             _SHIPPED.add(app)
             return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(fresh_dir(spark, "py-files"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, f"{_PACKAGE_DIR}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package_dir):
             for n in names:
                 if n.endswith(".py") or n.endswith(".sql"):
                     full = os.path.join(folder, n)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = join(fresh_dir(spark, "py-files"), f"{_PACKAGE_DIR}.zip")
+    write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` through the session's Hadoop filesystem.
+
+    The path may be on any filesystem the cluster is configured for (HDFS,
+    object stores or a local folder), the same as the tables jobs write.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
