@@ -242,78 +242,83 @@ def _key_rules(nodes: DataFrame, key: str, prefix: str) -> DataFrame:
     )
 
 
-def _endpoint_pairs(edges: DataFrame, a: str, b: str, *long_cols: str) -> DataFrame:
-    """Edges collapsed to one row per (a, b) endpoint pair: edge count and over-long keys.
-
-    This is the only scan of an edge table the checks make; partial
-    aggregation combines a hot pair's edges map-side before the shuffle.
+def _edge_rules(edges: DataFrame, a: str, b: str, a_nodes: DataFrame, b_nodes: DataFrame, *long_cols: str) -> DataFrame:
+    """One row of edge counts: NULL endpoints, over-long keys, self loops and dangling endpoints.
+
+    An edge dangles when its ``a`` endpoint is not a key of ``a_nodes`` or its
+    ``b`` endpoint not a key of ``b_nodes``; a NULL endpoint matches no key.
+
+    The edge table is read once. Edges collapse to one row per endpoint pair
+    (partial aggregation combines a hot pair's edges map-side), each pair looks
+    up its endpoints in the node keys by left outer joins, and one global
+    aggregation counts every rule. Outer joins keep every pair, so no join
+    filter is pushed into the scan and the pair aggregate is not recomputed
+    for each rule.
     """
-    return edges.groupBy(a, b).agg(
+    per_pair = edges.groupBy(a, b).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(_too_long(a, b, *long_cols)).alias("too_long"),
     )
-
-
-def _dangling(per_pair: DataFrame, a: str, b: str, a_nodes: DataFrame, b_nodes: DataFrame) -> DataFrame:
-    """Edge rows whose ``a`` endpoint is not in ``a_nodes`` or ``b`` not in ``b_nodes``.
-
-    Works on the collapsed endpoint pairs, so the anti joins shuffle distinct
-    pairs rather than every edge.
-    """
     ak = a_nodes.select(F.col(a_nodes.columns[0]).alias("_a")).distinct()
     bk = b_nodes.select(F.col(b_nodes.columns[0]).alias("_b")).distinct()
-    missing_a = per_pair.join(ak, per_pair[a] == ak["_a"], "left_anti")
-    has_a = per_pair.join(ak, per_pair[a] == ak["_a"], "left_semi")
-    missing_b = has_a.join(bk, has_a[b] == bk["_b"], "left_anti")
-    return missing_a.select("n").unionByName(missing_b.select("n")).agg(F.sum("n").alias("n"))
+    matched = per_pair.join(ak, per_pair[a] == ak["_a"], "left").join(bk, F.col(b) == bk["_b"], "left")
+    n = F.col("n")
+    return matched.agg(
+        F.sum(F.when(F.col(a).isNull() | F.col(b).isNull(), n)).alias("endpoint_null"),
+        F.sum("too_long").alias("too_long"),
+        F.sum(F.when(F.col(a) == F.col(b), n)).alias("self_loop"),
+        F.sum(F.when(F.col("_a").isNull() | F.col("_b").isNull(), n)).alias("dangling"),
+    )
 
 
 def check_graph(graph: Graph) -> DataFrame:
     """Violations of the graph's declared constraints, one row per rule."""
     prov = _key_rules(graph.providers, "npi", "provider")
     proc = _key_rules(graph.procedures, "hcpcs_code", "procedure")
-    bf_pairs = _endpoint_pairs(graph.billed_for, "provider_npi", "hcpcs_code")
-    rt_pairs = _endpoint_pairs(graph.referred_to, "from_npi", "to_npi", "hcpcs_code")
-    bf = bf_pairs.agg(
-        F.sum(F.when(F.col("provider_npi").isNull() | F.col("hcpcs_code").isNull(), F.col("n"))).alias(
-            "billed_for_endpoint_null"
-        ),
-        F.sum("too_long").alias("too_long"),
-    )
-    rt = rt_pairs.agg(
-        F.sum(F.when(F.col("from_npi").isNull() | F.col("to_npi").isNull(), F.col("n"))).alias(
-            "referred_to_endpoint_null"
-        ),
-        F.sum("too_long").alias("too_long"),
-        F.sum(F.when(F.col("from_npi") == F.col("to_npi"), F.col("n"))).alias("self_referral"),
-    )
-    bd = _dangling(bf_pairs, "provider_npi", "hcpcs_code", graph.providers, graph.procedures)
-    rd = _dangling(rt_pairs, "from_npi", "to_npi", graph.providers, graph.providers)
+    bf = _edge_rules(graph.billed_for, "provider_npi", "hcpcs_code", graph.providers, graph.procedures)
+    rt = _edge_rules(graph.referred_to, "from_npi", "to_npi", graph.providers, graph.providers, "hcpcs_code")
 
     def rows(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
         stack = ", ".join(f"'{rule}', CAST(coalesce(`{col}`, 0) AS BIGINT)" for rule, col in pairs.items())
         return df.selectExpr(f"stack({len(pairs)}, {stack}) AS (rule, violations)")
 
+    # Each table's aggregate is read once; its over-long keys are one more
+    # stacked row, summed over the tables by the final grouping.
     parts = [
-        rows(prov, {"provider_key_null": "provider_key_null", "provider_key_repeated": "provider_key_repeated"}),
-        rows(proc, {"procedure_key_null": "procedure_key_null", "procedure_key_repeated": "procedure_key_repeated"}),
-        rows(bf, {"billed_for_endpoint_null": "billed_for_endpoint_null"}),
-        rows(rt, {"referred_to_endpoint_null": "referred_to_endpoint_null", "self_referral": "self_referral"}),
-        rows(bd, {"billed_for_dangling": "n"}),
-        rows(rd, {"referred_to_dangling": "n"}),
+        rows(
+            prov,
+            {
+                "provider_key_null": "provider_key_null",
+                "provider_key_repeated": "provider_key_repeated",
+                "key_too_long": "too_long",
+            },
+        ),
+        rows(
+            proc,
+            {
+                "procedure_key_null": "procedure_key_null",
+                "procedure_key_repeated": "procedure_key_repeated",
+                "key_too_long": "too_long",
+            },
+        ),
+        rows(
+            bf,
+            {"billed_for_endpoint_null": "endpoint_null", "billed_for_dangling": "dangling", "key_too_long": "too_long"},
+        ),
+        rows(
+            rt,
+            {
+                "referred_to_endpoint_null": "endpoint_null",
+                "self_referral": "self_loop",
+                "referred_to_dangling": "dangling",
+                "key_too_long": "too_long",
+            },
+        ),
     ]
-    too_long = (
-        prov.select("too_long")
-        .unionByName(proc.select("too_long"))
-        .unionByName(bf.select("too_long"))
-        .unionByName(rt.select("too_long"))
-        .agg(F.sum(F.coalesce("too_long", F.lit(0))).alias("too_long"))
-    )
-    parts.append(rows(too_long, {"key_too_long": "too_long"}))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("rule").agg(F.sum("violations").cast("bigint").alias("violations"))
 
 
 # Reference SQL over the raw claims table, for testing the plans above.

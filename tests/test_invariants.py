@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimgraph.operators.communities import provider_communities
-from claimgraph.operators.graph import check_graph, graph_from_claims, graph_summary, referral_pairs, referred_to_edges
+from claimgraph.operators.graph import (
+    Graph,
+    check_graph,
+    graph_from_claims,
+    graph_summary,
+    referral_pairs,
+    referred_to_edges,
+)
 from claimgraph.operators.rings import billing_rings
 from claimgraph.operators.traversal import cheapest_paths, traversal_sources
 from claimgraph.plans import inputs
@@ -87,3 +94,68 @@ def test_rings_on_a_planted_cycle(spark):
     assert got["a>b>c"][0] == 3 and str(got["a>b>c"][1]) == "3.00"
     assert str(got["a>c"][1]) == "1.00"
     assert got["d>e"] == (2, None)
+
+
+def test_check_graph_counts_every_rule_like_a_plain_loop(spark):
+    # Made-up graph tables for the test: NULL and repeated node keys, NULL and
+    # unknown endpoints, a self loop, a repeated pair and over-long keys.
+    providers = [("1000000001",), ("1000000002",), ("1000000002",), (None,), ("12345678901",)]
+    procedures = [("A0001",), ("B0002",), (None,), (None,), ("C0003",), ("C0003",), ("C0003",)]
+    billed_for = [
+        ("1000000001", "A0001"),
+        ("1000000001", "A0001"),
+        ("1000000002", "ZZZZZ"),
+        ("9999999999", "B0002"),
+        (None, "A0001"),
+        ("1000000001", None),
+        (None, None),
+        ("12345678901", "C0003"),
+    ]
+    referred_to = [
+        ("1000000001", "1000000002", "A0001"),
+        ("1000000001", "1000000002", "A0001"),
+        ("1000000002", "1000000002", "A0001"),
+        ("1000000001", "9999999999", "A0001"),
+        ("8888888888", "1000000001", "A0001"),
+        (None, "1000000001", "A0001"),
+        ("1000000001", None, "A0001"),
+        ("1000000001", "1000000002", "TOO-LONG-CODE"),
+        ("12345678901", "1000000001", "A0001"),
+    ]
+    graph = Graph(
+        providers=spark.createDataFrame(providers, "npi string"),
+        procedures=spark.createDataFrame(procedures, "hcpcs_code string"),
+        billed_for=spark.createDataFrame(billed_for, "provider_npi string, hcpcs_code string"),
+        referred_to=spark.createDataFrame(referred_to, "from_npi string, to_npi string, hcpcs_code string"),
+    )
+
+    def long(*vals):
+        return any(v is not None and len(v) > 10 for v in vals)
+
+    def repeated(keys):
+        counts = {}
+        for k in keys:
+            if k is not None:
+                counts[k] = counts.get(k, 0) + 1
+        return sum(n for n in counts.values() if n > 1)
+
+    npis = {k for (k,) in providers if k is not None}
+    codes = {k for (k,) in procedures if k is not None}
+    expected = {
+        "provider_key_null": sum(k is None for (k,) in providers),
+        "provider_key_repeated": repeated(k for (k,) in providers),
+        "procedure_key_null": sum(k is None for (k,) in procedures),
+        "procedure_key_repeated": repeated(k for (k,) in procedures),
+        "billed_for_endpoint_null": sum(a is None or b is None for a, b in billed_for),
+        "referred_to_endpoint_null": sum(a is None or b is None for a, b, _ in referred_to),
+        "key_too_long": sum(long(k) for (k,) in providers)
+        + sum(long(k) for (k,) in procedures)
+        + sum(long(a, b) for a, b in billed_for)
+        + sum(long(a, b, c) for a, b, c in referred_to),
+        "billed_for_dangling": sum(a not in npis or b not in codes for a, b in billed_for),
+        "referred_to_dangling": sum(a not in npis or b not in npis for a, b, _ in referred_to),
+        "self_referral": sum(a is not None and a == b for a, b, _ in referred_to),
+    }
+    got = {r["rule"]: r["violations"] for r in check_graph(graph).collect()}
+    assert got == expected
+    assert all(v > 0 for v in expected.values())
