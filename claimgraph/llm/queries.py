@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.llm import quality, toxicity
+from claimgraph.llm import decontamination, near_duplicates, quality, toxicity
 from claimgraph.workspace import join
 
 
@@ -36,3 +36,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(documents, labels.where(~held_out()))
     scored = toxicity.score_toxicity(documents.select("doc_id", "text"), model, "score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: n_shingles, component_id and whether it is the one kept."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark windows, and a digest of the items found."""
+    found = decontamination.find_contamination(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )

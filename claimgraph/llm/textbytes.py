@@ -17,7 +17,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15 | 1
+BASE = 0x9E3779B97F4A7C15 | 1
 
 _codes = np.arange(256)
 #: Folds A-Z to a-z and leaves every other byte alone.
@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 class Slice(NamedTuple):
@@ -95,7 +95,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, 0 to ``n``; kept for the next slice."""
     if len(_powers[0]) <= n:
         size = max(n + 1, 2 * SLICE_BYTES)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+        for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
             _powers[k] = np.multiply.accumulate(steps)
@@ -117,7 +117,7 @@ def sequence_hashes(items: np.ndarray, width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = items[:n].copy()
     for k in range(1, width):
-        total *= np.uint64(_BASE)
+        total *= np.uint64(BASE)
         total += items[k : k + n]
     return mix(total)
 
