@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm import textbytes as tb
-from claimgraph.llm.frames import add_columns
+from claimgraph.llm.frames import add_text_columns
 from claimgraph.workspace import materialize, ship_package
 
 #: Consecutive item words that make a window, and words of a shingle.
@@ -202,7 +202,7 @@ def find_contamination(
         joined = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (n_words, n_hit)]
         return {"n_words": pa.array(joined[0], pa.int64()), "n_hit": pa.array(joined[1], pa.int64()), "items": pa.array(items, pa.list_(pa.string()))}
 
-    return add_columns(documents, "text", search, "n_words long, n_hit long, items array<string>")
+    return add_text_columns(documents, search, "n_words long, n_hit long, items array<string>")
 
 
 def is_contaminated(one_in: int = 20) -> Column:

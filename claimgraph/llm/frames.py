@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,8 +16,8 @@ def arrow_column(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.array(np.concatenate(parts) if parts else [], type=kind)
 
 
-def add_columns(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[str, pa.Array]], added: str) -> DataFrame:
-    """Append the columns that ``compute`` makes of the column ``text``, batch by batch.
+def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, pa.Array]], added: str) -> DataFrame:
+    """Append the columns that ``compute`` makes of each batch of rows.
 
     ``added`` lists their names and types. A column of the input with one of
     those names is replaced.
@@ -24,12 +25,26 @@ def add_columns(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[str
     new = StructType.fromDDL(added)
     kept = [c for c in df.columns if c not in new.names]
     positions = [df.columns.index(c) for c in kept]
-    at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(at))
+            made = compute(batch)
             columns = [batch.column(i) for i in positions] + [made[n] for n in new.names]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, *new.names])
 
     return df.mapInArrow(run, StructType([df.schema[i] for i in positions] + new.fields))
+
+
+def add_text_columns(df: DataFrame, compute: Callable[[pa.Array], dict[str, pa.Array]], added: str) -> DataFrame:
+    """Append the columns that ``compute`` makes of the column ``text``."""
+    at = df.columns.index("text")
+    return add_columns(df, lambda batch: compute(batch.column(at)), added)
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: Column, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark a materialized table for broadcast if its rows sum up to ``max_bytes`` at most.
+
+    Otherwise it comes back as it is, and a join with it shuffles both sides.
+    """
+    total = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

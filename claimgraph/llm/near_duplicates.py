@@ -8,14 +8,15 @@ Jaccard similarity of at least ``percent`` per cent are linked.
 2. Each class gets 128 minima. Hashes of four at a time make 32 band keys; a
    pair at the threshold misses all of them with a chance of 5 in a million. Of
    every minimum two low bits are kept, packed into four integers.
-3. In each bucket of a band key every class is compared with the smallest one,
-   which merges large groups of near copies in one step, without all pairs.
-   Then only classes outside the bucket's largest group are compared with the
-   members of other groups, so every pair of a bucket that is not yet connected
-   gets its comparison.
+3. In each bucket of a band key every class is compared with the most central
+   one, which shares most buckets with others. This merges large groups of near
+   copies in one step, without all pairs. Then only classes outside the bucket's
+   largest group are compared with the members of other groups, so every pair of
+   a bucket that is not yet connected gets its comparison, once.
 4. A comparison first counts equal bits. Corrected for chance agreement, these
-   estimate the similarity; estimates far below the threshold end there. All
-   other pairs are decided on their full sets.
+   estimate the similarity; estimates far below the threshold end there. The
+   second comparisons use eight times as many minima, taken for the classes left.
+   All other pairs are decided on their full sets.
 
 Texts are read where they lie; sets are rebuilt only for the classes of
 surviving pairs. NULL and empty texts have no shingles and no links. A row
@@ -42,11 +43,13 @@ SHINGLE_WORDS, PERCENT = 5, 75
 BANDS, ROWS = 32, 4
 #: Low bits kept of each minimum.
 BITS = 2
-#: How far below the threshold an estimate may lie before a pair is dropped: over five standard errors.
-SLACK = 0.25
+#: Standard errors that an estimate may lie below the threshold before a pair is dropped.
+SLACK = 5
+#: Times the minima that the second comparisons use.
+FINE = 8
 
 _MINIMA = BANDS * ROWS
-_FACTORS = tb.mix(np.arange(1, _MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = tb.mix(np.arange(1, FINE * _MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _PER_WORD = 64 // BITS
 
 
@@ -64,6 +67,33 @@ def _distinct_shingles(s: tb.Slice, width: int) -> tb.Shingles:
     return tb.Shingles(values[new], np.concatenate(([0], np.cumsum(counts))))
 
 
+def _minima(sets: tb.Shingles, count: int) -> np.ndarray:
+    """The least value of each set under ``count`` hash functions, one function a row."""
+    filled = np.diff(sets.first) > 0
+    out = np.zeros((count, len(filled)), np.uint64)
+    if filled.any():
+        for k, factor in enumerate(_FACTORS[:count]):
+            out[k, filled] = np.minimum.reduceat(sets.values * factor, sets.first[:-1][filled])
+    return out
+
+
+def _low_bits(minima: np.ndarray) -> np.ndarray:
+    """The low bits of each set's minima, packed into 64-bit integers."""
+    low = tb.mix(minima) & np.uint64((1 << BITS) - 1)
+    shifts = (np.arange(_PER_WORD, dtype=np.uint64) * np.uint64(BITS))[:, None]
+    return np.stack([(low[k : k + _PER_WORD] << shifts).sum(0, dtype=np.uint64) for k in range(0, len(low), _PER_WORD)], 1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(rows.ravel().view(np.int64), rows.shape[1]).cast(pa.list_(pa.int64()))
+
+
+def _set_hash(sets: tb.Shingles, salt: int) -> np.ndarray:
+    """An order-free 64-bit hash of each set."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tb.mix(sets.values ^ np.uint64(salt)))))
+    return (sums[sets.first[1:]] - sums[sets.first[:-1]]).view(np.int64)
+
+
 def signatures(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: ``doc_id``, set size, a 128-bit hash of the set, band keys and packed low bits."""
 
@@ -71,45 +101,54 @@ def signatures(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         for batch in batches:
             for s in tb.slices(batch.column("text")):
                 sets = _distinct_shingles(s, width)
-                n = len(sets.first) - 1
-                sizes = np.diff(sets.first)
-                filled = sizes > 0
-                starts = sets.first[:-1][filled]
-                minima = np.zeros((_MINIMA, n), np.uint64)
-                hashes = np.zeros((2, n), np.uint64)
-                if len(starts):
-                    for k, factor in enumerate(_FACTORS):
-                        minima[k, filled] = np.minimum.reduceat(sets.values * factor, starts)
-                    hashes[0, filled] = np.add.reduceat(tb.mix(sets.values), starts)
-                    hashes[1, filled] = np.add.reduceat(tb.mix(sets.values ^ np.uint64(tb.BASE)), starts)
-                bands = np.stack([tb.sequence_hashes(minima[k * ROWS : (k + 1) * ROWS], ROWS)[0] for k in range(BANDS)], 1)
-                low = tb.mix(minima) & np.uint64((1 << BITS) - 1)
-                shifts = (np.arange(_PER_WORD, dtype=np.uint64) * np.uint64(BITS))[:, None]
-                packed = np.stack([(low[k : k + _PER_WORD] << shifts).sum(0, dtype=np.uint64) for k in range(0, _MINIMA, _PER_WORD)], 1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(s.first, n),
-                        pa.array(sizes, pa.int64()),
-                        *(pa.array(h.view(np.int64)) for h in hashes),
-                        *(pa.FixedSizeListArray.from_arrays(x.ravel().view(np.int64), x.shape[1]).cast(pa.list_(pa.int64())) for x in (bands, packed)),
-                    ],
-                    ["doc_id", "n_shingles", "hash_1", "hash_2", "bands", "bits"],
-                )
+                minima = _minima(sets, _MINIMA)
+                bands = np.stack([tb.sequence_hashes(minima[k : k + ROWS], ROWS)[0] for k in range(0, _MINIMA, ROWS)], 1)
+                columns = {
+                    "doc_id": batch.column("doc_id").slice(s.first, s.last - s.first),
+                    "n_shingles": pa.array(np.diff(sets.first), pa.int64()),
+                    "hash_1": pa.array(_set_hash(sets, 0)),
+                    "hash_2": pa.array(_set_hash(sets, tb.BASE)),
+                    "bands": _lists(bands),
+                    "bits": _lists(_low_bits(minima)),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles long, hash_1 long, hash_2 long, bands array<long>, bits array<long>"
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def estimated_similarity(a: str, b: str) -> Column:
-    """Similarity from the share of equal low bits, corrected for agreement by chance."""
+def may_be_linked(percent: int, minima: int) -> Column:
+    """True unless sizes or low bits of the sides ``_a`` and ``_b`` rule a link out."""
     ones = sum(1 << k for k in range(0, 63, BITS))
     unequal = F.lit(0)
-    for k in range(_MINIMA // _PER_WORD):
-        differ = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+    for k in range(minima // _PER_WORD):
+        differ = F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])
         unequal = unequal + F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(ones)))
-    chance = 1 / (1 << BITS)
-    return (1 - unequal / _MINIMA - chance) / (1 - chance)
+    chance, similar = 1 / (1 << BITS), percent / 100
+    agree = similar + (1 - similar) * chance
+    estimate = (1 - unequal / minima - chance) / (1 - chance)
+    error = (agree * (1 - agree) / minima) ** 0.5 / (1 - chance)
+    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    return sizes & (estimate >= similar - SLACK * error)
+
+
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is among the ``node`` values of ``ids``."""
+    return documents.select("doc_id", "text").join(broadcast_if_bounded(ids.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
+
+
+def fine_bits(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """Packed low bits of many more minima, for the texts whose id is in ``ids``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in tb.slices(batch.column("text")):
+                bits = _low_bits(_minima(_distinct_shingles(s, width), FINE * _MINIMA))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(s.first, s.last - s.first), _lists(bits)], ["node", "bits"])
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return texts_of(documents, ids).mapInArrow(sign, f"node {id_type}, bits array<long>").dropDuplicates(["node"])
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -123,8 +162,7 @@ def shingle_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(s.first, s.last - s.first), lists], ["node", "shingles"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    wanted = documents.select("doc_id", "text").join(broadcast_if_bounded(ids.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
-    return wanted.mapInArrow(build, f"node {id_type}, shingles array<long>").dropDuplicates(["node"])
+    return texts_of(documents, ids).mapInArrow(build, f"node {id_type}, shingles array<long>").dropDuplicates(["node"])
 
 
 def confirm(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -139,6 +177,11 @@ def confirm(documents: DataFrame, pairs: DataFrame, width: int, percent: int) ->
     return both.where(common * 100 >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _side(facts: DataFrame, side: str) -> DataFrame:
+    """The classes' facts, named for one side of a pair."""
+    return facts.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in facts.columns if c != "node"))
+
+
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -151,30 +194,36 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: i
         F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("bits", "doc_id").alias("bits")
     )
     classes = materialize(classes)
-    members = classes.select("node", "n_shingles", "bits", F.posexplode("bands").alias("band", "key"))
-    buckets = members.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
-    shared = materialize(members.drop("bits", "n_shingles").join(buckets, ["band", "key"]))
+    bucket = ["band", "key"]
+    members = classes.select("node", F.posexplode("bands").alias("band", "key"))
+    sizes = members.groupBy(bucket).agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(members.join(sizes, bucket))
+    central = shared.groupBy("node").agg(F.sum("size").alias("central"))
+    hubs = shared.join(central, "node").groupBy(bucket).agg(F.max_by("node", F.struct("central", "node")).alias("hub"))
+    shared = materialize(shared.drop("size").join(hubs, bucket))
 
-    facts = classes.select("node", "n_shingles", "bits")
-    a_facts, b_facts = (facts.select(*(F.col(c).alias(f"{c}_{side}") for c in facts.columns)).withColumnRenamed(f"node_{side}", side) for side in "ab")
-    alike = (estimated_similarity("bits_a", "bits_b") >= percent / 100 - SLACK) & (
-        F.least("n_shingles_a", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    )
     spokes = shared.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    likely = spokes.join(a_facts, "a").join(b_facts, "b").where(alike).select("a", "b")
-    links = materialize(confirm(documents, likely, width, percent))
+    facts = classes.select("node", "n_shingles", "bits")
+    near = spokes.join(_side(facts, "a"), "a").join(_side(facts, "b"), "b").where(may_be_linked(percent, _MINIMA))
+    links = materialize(confirm(documents, near.select("a", "b"), width, percent))
     roots = connected_components(links)
 
-    grouped = shared.join(roots, "node", "left").select("band", "key", "node", F.coalesce("root", "node").alias("root"))
-    sizes = grouped.groupBy("band", "key", "root").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("band", "key").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"))
-    open_buckets = grouped.join(largest.where("groups > 1").drop("groups"), ["band", "key"]).join(facts, "node")
-    open_buckets = materialize(open_buckets)
-    a_side, b_side = (open_buckets.select("band", "key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "largest", "n_shingles", "bits"))) for s in "ab")
-    # Of two classes outside the largest group, the smaller one starts the comparison.
-    once = (F.col("root_a") != F.col("largest_a")) & (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest_b")) | (F.col("node_a") < F.col("node_b")))
-    rest = a_side.where("root_a != largest_a").join(b_side, ["band", "key"]).where(once & alike)
-    rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    grouped = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = grouped.groupBy(*bucket, "root").agg(F.count("*").alias("size"))
+    largest = groups.groupBy(bucket).agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"))
+    # The most central class has been compared with all others.
+    left = materialize(grouped.where("node != hub").join(largest.where("groups > 1"), bucket).select(*bucket, "node", "root", "largest"))
+    outside = left.where("root != largest").select(bucket).distinct()
+    left = left.join(outside, bucket, "left_semi")
+    facts = classes.select("node", "n_shingles", "bands").join(fine_bits(documents, left.select("node").distinct(), width), "node")
+    left = left.join(facts, "node")
+    a_side, b_side = (left.select(*bucket, *(F.col(c).alias(f"{c}_{s}") for c in left.columns if c not in bucket)) for s in "ab")
+    # Two classes outside the largest group meet on both sides; one order is enough. So is the first bucket they share.
+    once = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest_b")) | (F.col("node_a") < F.col("node_b")))
+    for k in range(BANDS - 1):
+        once = once & ((F.col("band") <= k) | (F.col("bands_a")[k] != F.col("bands_b")[k]))
+    rest = a_side.where("root_a != largest_a").join(b_side, bucket).where(once & may_be_linked(percent, FINE * _MINIMA))
+    rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     late = confirm(documents, rest, width, percent)
     roots = connected_components(links.unionByName(late))
 

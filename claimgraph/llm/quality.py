@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm import textbytes as tb
-from claimgraph.llm.frames import add_columns, arrow_column
+from claimgraph.llm.frames import add_text_columns, arrow_column
 from claimgraph.workspace import ship_package
 
 #: Most labelled texts that vote.
@@ -169,4 +169,4 @@ def score_quality(documents: DataFrame, model: QualityModel, name: str = "qualit
         scores = [shared.value.score(rows) for rows in term_counts(texts)]
         return {name: arrow_column(scores, pa.float64())}
 
-    return add_columns(documents, "text", score, f"{name} double")
+    return add_text_columns(documents, score, f"{name} double")

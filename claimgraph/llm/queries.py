@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.llm import decontamination, near_duplicates, quality, toxicity
+from claimgraph.llm import decontamination, near_duplicates, quality, repeats, toxicity
 from claimgraph.workspace import join
 
 
@@ -54,3 +54,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat elsewhere, and a digest of what remains without them."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

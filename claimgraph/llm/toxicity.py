@@ -26,13 +26,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.joins import broadcast_if_bounded
 from claimgraph.llm import textbytes as tb
-from claimgraph.llm.frames import add_columns, arrow_column
-from claimgraph.workspace import ship_package
+from claimgraph.llm.frames import add_text_columns, arrow_column
+from claimgraph.workspace import materialize, ship_package
 
 #: Hash buckets of the word counts.
 BUCKET_BITS = 22
@@ -106,20 +106,27 @@ def word_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return counts.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "shared")))
 
 
-def likelihood_ratios(ordinary: np.ndarray, toxic: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Log of each word's probability in toxic texts over that in ordinary ones.
+def likelihood_ratios(counts: DataFrame) -> np.ndarray:
+    """Log of each bucket's probability in toxic texts over that in ordinary ones.
 
     A word that neither class has seen gets the ratio of the two backoff masses.
     """
-    backoff = (shared + 1e-9) / (shared.sum() + 1e-9 * len(shared))
 
-    def probability(counts: np.ndarray) -> np.ndarray:
-        discount = np.minimum(counts, np.maximum(CONFIDENCE * np.sqrt(counts), LEAST_DISCOUNT))
-        return (counts - discount + discount.sum() * backoff) / counts.sum()
+    def discount(c: str) -> Column:
+        return F.least(F.col(c), F.greatest(CONFIDENCE * F.sqrt(c), F.lit(LEAST_DISCOUNT)))
 
-    if not ordinary.sum() or not toxic.sum():
-        return np.zeros(len(shared), np.float32)
-    return np.log(probability(toxic) / probability(ordinary)).astype(np.float32)
+    counts = materialize(counts)
+    classes = ("ordinary", "toxic")
+    sums = counts.agg(*(F.sum(c).alias(c) for c in (*classes, "shared")), *(F.sum(discount(c)).alias(f"{c}_mass") for c in classes)).first()
+    if not sums["ordinary"] or not sums["toxic"]:
+        return np.zeros(1 << BUCKET_BITS, np.float32)
+    probability = {c: (F.col(c) - discount(c) + sums[f"{c}_mass"] / sums["shared"] * F.col("shared")) / sums[c] for c in classes}
+    seen = counts.where("ordinary + toxic > 0").select("bucket", F.log(probability["toxic"] / probability["ordinary"]).cast("float").alias("ratio"))
+    seen = seen.toPandas()
+    unseen = np.log(sums["toxic_mass"] / sums["toxic"]) - np.log(sums["ordinary_mass"] / sums["ordinary"])
+    ratios = np.full(1 << BUCKET_BITS, unseen, np.float32)
+    ratios[seen["bucket"].to_numpy()] = seen["ratio"]
+    return ratios
 
 
 def text_features(texts: pa.Array, ratios: np.ndarray) -> Iterator[np.ndarray]:
@@ -163,11 +170,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_calibration: int
     ship_package(documents.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
-    counts = word_counts(documents, known.where(~kept_back)).toPandas()
-    table = np.zeros((3, 1 << BUCKET_BITS))
-    for row, name in zip(table, ("ordinary", "toxic", "shared")):
-        row[counts["bucket"].to_numpy()] = counts[name]
-    ratios = likelihood_ratios(*table)
+    ratios = likelihood_ratios(word_counts(documents, known.where(~kept_back)))
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def features(texts: pa.Array) -> dict[str, pa.Array]:
@@ -175,7 +178,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_calibration: int
 
     sample = known.where(kept_back).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_calibration)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-    rows = add_columns(texts, "text", features, "features array<double>").select("label", "features").toPandas()
+    rows = add_text_columns(texts, features, "features array<double>").select("label", "features").toPandas()
     if not len(rows):
         return ToxicityModel(ratios, np.zeros(0), np.zeros(0), np.zeros(0))
     return ToxicityModel(ratios, *fit_logistic(np.array(rows["features"].tolist()), rows["label"].to_numpy()))
@@ -190,4 +193,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxi
         scores = [shared.value.score(rows) for rows in text_features(texts, shared.value.ratios)]
         return {name: arrow_column(scores, pa.float64())}
 
-    return add_columns(documents, "text", score, f"{name} double")
+    return add_text_columns(documents, score, f"{name} double")
