@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.llm import decontamination, near_duplicates, quality, repeats, toxicity
+from claimgraph.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
 from claimgraph.workspace import join
 
 
@@ -60,3 +60,16 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that repeat elsewhere, and a digest of what remains without them."""
     cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1024 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokens.default_tokenizer())
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 40 that hold nearly the same number of bytes."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    placed = sharding.shard_by_bytes(documents.withColumn("text_crc32", crc), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
