@@ -15,7 +15,7 @@ Jaccard similarity of at least ``percent`` per cent are linked.
    a bucket that is not yet connected gets its comparison, once.
 4. A comparison first counts equal bits. Corrected for chance agreement, these
    estimate the similarity; estimates far below the threshold end there. The
-   second comparisons use eight times as many minima, taken for the classes left.
+   second comparisons use sixteen times as many minima, taken for the classes left.
    All other pairs are decided on their full sets.
 
 Texts are read where they lie; sets are rebuilt only for the classes of
@@ -44,9 +44,9 @@ BANDS, ROWS = 32, 4
 #: Low bits kept of each minimum.
 BITS = 2
 #: Standard errors that an estimate may lie below the threshold before a pair is dropped.
-SLACK = 5
+SLACK = 4
 #: Times the minima that the second comparisons use.
-FINE = 8
+FINE = 16
 
 _MINIMA = BANDS * ROWS
 _FACTORS = tb.mix(np.arange(1, FINE * _MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
@@ -231,3 +231,9 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: i
     found = signed.select("doc_id", *same_set).join(components, same_set, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     return found.select("doc_id", "n_shingles", component, F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The texts without all but one, the smallest id, of each near-duplicate group."""
+    dropped = near_duplicates(documents, width, percent).where(~F.col("kept")).select("doc_id")
+    return documents.join(broadcast_if_bounded(materialize(dropped)), "doc_id", "left_anti").select(documents.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
+from claimgraph.llm import decontamination, hamming, licenses, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
 from claimgraph.workspace import join
 
 
@@ -73,3 +73,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     placed = sharding.shard_by_bytes(documents.withColumn("text_crc32", crc), 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or states, and where the names stand."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by sign code, of every twentieth vector id."""
+    return hamming.nearest_codes(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 10)

@@ -107,9 +107,18 @@ def _runs(documents: DataFrame, span: int) -> DataFrame:
 def _per_text(spans: DataFrame, name: str, *fields: str) -> DataFrame:
     """One row per text with the list of its spans, sent to all tasks only if small."""
     lists = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*fields)).alias(name))
+    if fields == ("at", "until"):
+        lists = lists.mapInArrow(_merge_lists, lists.schema)
     return broadcast_if_small(materialize(lists), F.size(name) * 16 * len(fields) + 64)
 
 
+def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join overlapping and touching ranges of each list."""
+    for batch in batches:
+        spans = [[{"at": a, "until": b} for a, b in merged(s)] for s in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, batch.schema[2].type)], schema=batch.schema)
+
+
 def _with_spans(documents: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Join texts with their spans; a NULL id equals a NULL id."""
     lists = lists.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
@@ -239,6 +248,17 @@ def remove_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_
     return add_columns(marked, cut, "kept binary, n_bytes long, n_removed long, n_spans long").drop("_spans", "version")
 
 
+def cut_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP) -> DataFrame:
+    """The texts without repeated strings; all other columns stay."""
+    cut = remove_repeats(documents, span, max_group)
+    at = cut.columns.index("kept")
+
+    def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"text": pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(at)], pa.string())}
+
+    return add_columns(cut, decode, "text string").select(documents.columns)
+
+
 def merged(spans: pa.Scalar) -> list[tuple[int, int]]:
     """Sorted ranges without overlap or contact."""
     out: list[tuple[int, int]] = []

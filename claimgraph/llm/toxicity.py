@@ -13,7 +13,7 @@ whole text and over its most toxic word and run of four words, since a few toxic
 words in a long text vanish in its mean. A logistic curve, fitted on labelled
 texts that neither model has counted, turns these into a score from 0 to 1.
 
-Words are counted in 2**22 hash buckets, so the model that every task gets has a
+Words are counted in 2**20 hash buckets, so the model that every task gets has a
 fixed size however large the corpus grows. NULL and empty texts have no
 evidence and get the score that this means. Without labelled texts, every score
 is 0.
@@ -35,7 +35,7 @@ from claimgraph.llm.frames import add_text_columns, arrow_column
 from claimgraph.workspace import materialize, ship_package
 
 #: Hash buckets of the word counts.
-BUCKET_BITS = 22
+BUCKET_BITS = 20
 #: Standard deviations taken off a count, and the least that is taken off.
 CONFIDENCE, LEAST_DISCOUNT = 1.5, 0.7
 #: Most labelled texts that the logistic curve is fitted on.
@@ -179,6 +179,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_calibration: int
     sample = known.where(kept_back).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_calibration)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
     rows = add_text_columns(texts, features, "features array<double>").select("label", "features").toPandas()
+    shared.unpersist()
     if not len(rows):
         return ToxicityModel(ratios, np.zeros(0), np.zeros(0), np.zeros(0))
     return ToxicityModel(ratios, *fit_logistic(np.array(rows["features"].tolist()), rows["label"].to_numpy()))
