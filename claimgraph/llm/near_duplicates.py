@@ -118,19 +118,30 @@ def signatures(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, schema)
 
 
+def _unequal(a: Column, b: Column) -> Column:
+    """How many of the minima packed into two integers have different low bits."""
+    differ = a.bitwiseXOR(b)
+    return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(sum(1 << k for k in range(0, 63, BITS)))))
+
+
 def may_be_linked(percent: int, minima: int) -> Column:
-    """True unless sizes or low bits of the sides ``_a`` and ``_b`` rule a link out."""
-    ones = sum(1 << k for k in range(0, 63, BITS))
-    unequal = F.lit(0)
-    for k in range(minima // _PER_WORD):
-        differ = F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])
-        unequal = unequal + F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(ones)))
+    """True unless sizes or low bits of the sides ``_a`` and ``_b`` rule a link out.
+
+    Beyond 512 minima, the first 512 are tried before all.
+    """
     chance, similar = 1 / (1 << BITS), percent / 100
     agree = similar + (1 - similar) * chance
-    estimate = (1 - unequal / minima - chance) / (1 - chance)
-    error = (agree * (1 - agree) / minima) ** 0.5 / (1 - chance)
+
+    def close(unequal: Column, count: int) -> Column:
+        error = (agree * (1 - agree) / count) ** 0.5
+        return unequal <= count * (1 - agree + SLACK * error)
+
+    first = min(minima, 512)
     sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    return sizes & (estimate >= similar - SLACK * error)
+    out = sizes & close(sum(_unequal(F.col("bits_a")[k], F.col("bits_b")[k]) for k in range(first // _PER_WORD)), first)
+    if minima > first:
+        out = out & close(F.aggregate(F.zip_with("bits_a", "bits_b", _unequal), F.lit(0), lambda total, n: total + n), minima)
+    return out
 
 
 def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
