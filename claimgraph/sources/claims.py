@@ -70,8 +70,11 @@ def _strict_cast(c: Column, source: T.DataType, target: T.DataType, name: str) -
     if source == target:
         return c
     converted = c.try_cast(target)
+    unfit = converted.isNull()
+    if isinstance(target, T.IntegralType) and isinstance(source, (T.FractionalType, T.DecimalType)):
+        unfit = unfit | (converted.cast(source) != c)
     return F.when(
-        c.isNotNull() & converted.isNull(),
+        c.isNotNull() & unfit,
         F.raise_error(F.concat(F.lit(f"{name} value does not fit {target.simpleString()}: "), c.cast("string"))),
     ).otherwise(converted)
 

@@ -1,135 +1,32 @@
-"""Progress records of running loads, maintained from a stream of batch events.
+"""Progress records of running loads, kept current from a stream of batch events.
 
-Events arrive roughly in commit order, some up to a day late and some replayed.
-The state of each load (grouped by ``load_id``) holds its distinct batches; when
-a micro-batch brings new ones, the running totals from the earliest new batch
-onwards are recomputed and emitted, so a late event corrects every record it
-changes and a replay changes nothing. State of a load is dropped once the
-watermark (latest commit minus one day) has passed its last commit by a day.
-
-Emitted records are written per micro-batch into a versioned folder; the
-current records are the latest version of each (load_id, batch_no). The
-rounding of the derived figures runs in Spark after the state step, with the
-same expressions as the batch report.
+The stream only stores events, in files that its commit log accounts for. The
+records are computed from all stored events when they are read, by the same code
+as for a finished table. So an event counts however late it comes, a load may
+pause for any time and go on, and no task keeps the state of a whole load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
 
-from claimgraph.operators.loads import PROGRESS_COLUMNS, progress_columns
+from claimgraph.operators.loads import load_progress
 from claimgraph.streaming.sources import parquet_stream
-from claimgraph.workspace import join, ship_package
-
-#: How late an event may arrive and still count.
-LATENESS = "1 day"
-_LATENESS_MS = 24 * 3600 * 1000
-
-RAW_PROGRESS_SCHEMA = "load_id bigint, batch_no int, rows_loaded bigint, total_rows bigint, elapsed_seconds double"
-STATE_SCHEMA = (
-    "batch_nos array<int>, batch_rows array<bigint>, elapsed array<double>, total_rows bigint, last_commit_ms bigint"
-)
-VERSION_COLUMN = "version"
-
-
-def _update_load(key, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a load's new events into its state and emit the records they change."""
-    (load_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        nos, rows, elapsed, total, last_ms = state.get
-        known = {int(n): (int(r), float(e)) for n, r, e in zip(nos, rows, elapsed)}
-    else:
-        known, total, last_ms = {}, None, None
-    new_nos: list[int] = []
-    for pdf in events:
-        for n, r, t, e, at in zip(
-            pdf["batch_no"], pdf["batch_rows"], pdf["total_rows"], pdf["elapsed_seconds"], pdf["committed_at"]
-        ):
-            n = int(n)
-            at_ms = int(pd.Timestamp(at).value // 1_000_000)
-            last_ms = at_ms if last_ms is None else max(last_ms, at_ms)
-            total = int(t) if total is None else total
-            if n not in known:
-                known[n] = (int(r), float(e))
-                new_nos.append(n)
-    if known:
-        ordered = sorted(known)
-        state.update(
-            (ordered, [known[n][0] for n in ordered], [known[n][1] for n in ordered], int(total), int(last_ms))
-        )
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(int(last_ms) + 2 * _LATENESS_MS, int(watermark) + 1))
-    if not new_nos:
-        return
-    first_new = min(new_nos)
-    out = []
-    running = 0
-    for n in sorted(known):
-        running += known[n][0]
-        if n >= first_new:
-            out.append((int(load_id), n, running, int(total), known[n][1]))
-    yield pd.DataFrame(out, columns=["load_id", "batch_no", "rows_loaded", "total_rows", "elapsed_seconds"])
-
-
-def progress_updates(events: DataFrame) -> DataFrame:
-    """Streaming progress records (rounded) for every batch an event changes."""
-    raw = (
-        events.withWatermark("committed_at", LATENESS)
-        .groupBy("load_id")
-        .applyInPandasWithState(
-            _update_load,
-            outputStructType=RAW_PROGRESS_SCHEMA,
-            stateStructType=STATE_SCHEMA,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return raw.select(
-        "load_id",
-        "batch_no",
-        "rows_loaded",
-        "total_rows",
-        *progress_columns(F.col("rows_loaded"), F.col("total_rows"), F.col("elapsed_seconds")),
-    )
+from claimgraph.workspace import join
 
 
 def run_progress_stream(
-    spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_path: str, output_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Maintain progress records at ``output_path`` from the batch events at ``source_path``."""
-    ship_package(spark)
-    updates = progress_updates(parquet_stream(spark, source_path, max_files_per_trigger))
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join(output_path, f"{VERSION_COLUMN}={batch_id}"))
-
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(commit)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Store the batch events that are new at ``source_path`` below ``output_path``."""
+    events = parquet_stream(spark, source_path, max_files_per_trigger)
+    writer = events.writeStream.format("parquet").option("checkpointLocation", checkpoint_path)
+    writer.trigger(availableNow=True).start(output_path).awaitTermination()
 
 
 def current_progress(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest version of every progress record."""
-    versions = spark.read.parquet(output_path)
-    latest = Window.partitionBy("load_id", "batch_no").orderBy(F.col(VERSION_COLUMN).desc())
-    return (
-        versions.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select(*PROGRESS_COLUMNS)
-    )
+    """The progress record after every batch stored so far."""
+    return load_progress(spark.read.parquet(output_path))
 
 
 def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +35,6 @@ def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimgraph.workspace import fresh_dir
 
     root = fresh_dir(spark, "progress_stream")
-    out = join(root, "records")
+    out = join(root, "events")
     run_progress_stream(spark, inputs.table_path(data_dir, "load_batches"), out, join(root, "checkpoint"))
     return current_progress(spark, out)

@@ -105,3 +105,10 @@ def test_binding_by_name_reorders_columns(spark, tmp_path):
     assert tuple(by_name) == GOOD
     by_position = conform_claims(_raw(spark, folder).select(*RAW_CLAIMS_SCHEMA.names))
     assert tuple(by_position.first()) == GOOD
+
+
+def test_fractional_counts_fail(spark):
+    row = ("1", "2", "A", "2024-01", 1.9, 3.0, 1.0)
+    raw = spark.createDataFrame([row], "a string, b string, c string, d string, e double, f double, g double")
+    with pytest.raises(Exception, match="does not fit"):
+        conform_claims(raw).collect()

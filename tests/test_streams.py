@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -97,3 +98,17 @@ def test_progress_stream_corrects_late_events(spark, sf_small, tmp_path):
     run_progress_stream(spark, events, out, ckpt, max_files_per_trigger=1)
     got = as_bag(spark_rows(current_progress(spark, out)))
     assert got == as_bag(spark_rows(load_progress(spark.read.parquet(events))))
+
+
+def test_progress_counts_batches_from_before_a_pause(spark, tmp_path):
+    """A load that resumes after eight days keeps its earlier rows (events made up for the test)."""
+    events, out, ckpt = (str(tmp_path / n) for n in ("events", "out", "ckpt"))
+    schema = "load_id bigint, batch_no int, batch_rows bigint, total_rows bigint, elapsed_seconds double, committed_at timestamp"
+    for batch, other, day in ((1, 90, 1), (None, 91, 6), (2, 92, 9)):
+        rows = [(2, other, 10, 100, 1.0, datetime(2025, 1, day))]
+        if batch:
+            rows.append((1, batch, 10_000, 20_000, float(batch), datetime(2025, 1, day)))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(events)
+        run_progress_stream(spark, events, out, ckpt)
+    last = current_progress(spark, out).where("load_id = 1 AND batch_no = 2").first()
+    assert last["rows_loaded"] == 20_000
