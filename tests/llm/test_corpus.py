@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimgraph.llm import decontamination, hamming, licenses, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
+from claimgraph.llm import decontamination, edited_tokens, hamming, licenses, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
 from tests.llm import models
 
 SCHEMA = "doc_id long, text string, label string"
@@ -153,3 +153,17 @@ def test_models_tell_held_out_texts_apart(spark, empty):
     none = marks.limit(0)
     assert quality.score_quality(documents, quality.train_quality(empty, none)).first()["quality_score"] == 0.5
     assert toxicity.score_toxicity(documents, toxicity.train_toxicity(empty, none)).first()["toxicity_score"] == 0.0
+
+
+def test_edited_counts_equal_whole_encodings(spark, documents, texts):
+    path, pick = tokens.default_tokenizer(), random.Random(4)
+    edits = [(k, n, pick.randrange(900), pick.choice((0, 5, 300)), pick.choice(("", " new words", "x\n"))) for k in texts for n in range(3)]
+    frame = spark.createDataFrame(edits, "doc_id long, number int, at long, removed long, inserted string")
+    with open(path) as f:
+        encoder = tokens.Encoder(f.read())
+    for r in edited_tokens.count_after_edits(edited_tokens.token_trees(documents, path), frame, path).collect():
+        text = texts[r["doc_id"]] or ""
+        assert r["tokens_before"] == len(encoder._encode(text)) // 4
+        for _, _, at, removed, inserted in (e for e in edits if e[0] == r["doc_id"]):
+            text = text[:at] + inserted + text[at + removed :]
+        assert (r["text"], r["tokens_after"]) == (text, len(encoder._encode(text)) // 4)
