@@ -2,10 +2,14 @@
 
 A vector becomes a 64-bit code of its signs, cut into four segments. If two codes
 differ in at most ``4 * (r + 1) - 1`` bits, some segment differs in at most ``r``.
-So the search looks up each query's segments with 0, 1, 2 ... changed bits, and a
-query is done once its k-th nearest verified code is no farther than what these
-lookups have covered for certain. Every distinct code is stored and searched once,
-with the smallest ids that have it, however many vectors share it.
+So the search opens the buckets whose segment differs from the query's in 0, 1, 2 ...
+bits, and a query is done once its k-th nearest verified code is no farther than
+what these buckets have covered for certain.
+
+Every distinct code is stored and searched once, with the smallest ids that have it,
+however many vectors share it. Codes are dealt over blocks of bounded size; each
+block answers all queries, which reach it in small groups, and the blocks' nearest
+codes are merged.
 
 Rows without an id or a vector are left out. A vector is not its own neighbour;
 equal distances are ordered by id. With fewer than k others, all are returned.
@@ -13,12 +17,18 @@ equal distances are ordered by id. With fewer than k others, all are returned.
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgraph.workspace import materialize
+from claimgraph.workspace import materialize, ship_package
+
+#: Most codes of a block, and queries that are answered together.
+BLOCK_CODES, GROUP_QUERIES = 1 << 17, 256
 
 _SEGMENTS, _WIDTH = 4, 16
 _SALTS = 64
@@ -30,9 +40,45 @@ def sign_code(vector: str) -> Column:
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
 
-def _segments(code: str) -> Column:
-    parts = [F.shiftrightunsigned(code, _WIDTH * s).bitwiseAND(F.lit((1 << _WIDTH) - 1)) for s in range(_SEGMENTS)]
-    return F.posexplode(F.array(*parts)).alias("segment", "value")
+class SegmentIndex:
+    """Buckets of codes by the value of each segment."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.segments = []
+        for shift in range(0, _SEGMENTS * _WIDTH, _WIDTH):
+            values = self._segment(codes, shift)
+            order = np.argsort(values, kind="stable")
+            buckets, starts, sizes = np.unique(values[order], return_index=True, return_counts=True)
+            self.segments.append((shift, order, buckets, starts, sizes))
+
+    @staticmethod
+    def _segment(codes: np.ndarray, shift: int) -> np.ndarray:
+        return (codes >> np.uint64(shift)).astype(np.uint16)
+
+    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, code (both by position) and distance of each query's ``k`` nearest codes; of equals, the first ones."""
+        apart = [np.bitwise_count(self._segment(queries, shift)[:, None] ^ buckets) for shift, _, buckets, _, _ in self.segments]
+        is_open = np.ones(len(queries), bool)
+        seen = np.empty(0, np.int64)
+        for radius in range(_WIDTH + 1):
+            met = [seen]
+            for distance, (_, order, _, starts, sizes) in zip(apart, self.segments):
+                query, bucket = np.nonzero((distance == radius) & is_open[:, None])
+                size = sizes[bucket]
+                inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                met.append(np.repeat(query, size) * len(self.codes) + order[np.repeat(starts[bucket], size) + inside])
+            seen = np.unique(np.concatenate(met))
+            query, code = np.divmod(seen, len(self.codes))
+            distance = np.bitwise_count(queries[query] ^ self.codes[code])
+            sure = np.bincount(query[distance < _SEGMENTS * (radius + 1)], minlength=len(queries))
+            is_open = sure < min(k, len(self.codes))
+            if not is_open.any():
+                break
+        best = np.lexsort((code, distance, query))
+        query, code, distance = query[best], code[best], distance[best]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        return query[place < k], code[place < k], distance[place < k]
 
 
 def _first_rows(df: DataFrame, group: list[str], order: list[str], k: int) -> DataFrame:
@@ -43,31 +89,47 @@ def _first_rows(df: DataFrame, group: list[str], order: list[str], k: int) -> Da
     return salted.drop("_salt", "_row")
 
 
+def _search_blocks(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of every block's ``codes`` for each query: ``query``, ``code``, ``least_id``, ``distance``."""
+    blocks = max(2 * codes.sparkSession.sparkContext.defaultParallelism, math.ceil(codes.count() / BLOCK_CODES))
+    groups = math.ceil(queries.count() / GROUP_QUERIES)
+    stored = codes.select(F.pmod(F.xxhash64("code"), F.lit(blocks)).cast("int").alias("block"), "least_id", "code", F.lit(None).cast("array<long>").alias("queries"))
+    asked = queries.groupBy(F.pmod(F.xxhash64("query"), F.lit(max(groups, 1)))).agg(F.collect_list("query").alias("queries"))
+    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(None).alias("least_id"), F.lit(None).alias("code"), "queries")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        index = ids = None
+        for batch in batches:
+            count = batch.num_rows - batch.column("code").null_count
+            waiting.append(batch.slice(0, count).select(["code", "least_id"]))
+            for asked in batch.column("queries")[count:]:
+                if index is None:
+                    table = pa.Table.from_batches(waiting).combine_chunks()
+                    index, ids = SegmentIndex(table["code"].to_numpy().view(np.uint64)), table["least_id"]
+                if not len(ids):
+                    return
+                wanted = asked.values.to_numpy().view(np.uint64)
+                query, code, distance = index.nearest(wanted, k)
+                columns = [pa.array(wanted[query].view(np.int64)), pa.array(index.codes[code].view(np.int64))]
+                columns += [ids.take(pa.array(code)).combine_chunks(), pa.array(distance, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["query", "code", "least_id", "distance"])
+
+    # Codes come before queries, in the order of their ids.
+    rows = stored.unionByName(asked).repartitionById(blocks, "block").sortWithinPartitions(F.col("code").isNull(), "least_id")
+    id_type = codes.schema["least_id"].dataType.simpleString()
+    return rows.mapInArrow(search, f"query long, code long, least_id {id_type}, distance int")
+
+
 def nearest_codes(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     """The ``k`` nearest other vectors of each row that ``queries`` selects: ``query_id``, ``rank``, ``vec_id``, ``distance``."""
-    coded = materialize(vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select("vec_id", "embedding", sign_code("embedding").alias("code")).drop("embedding"))
+    ship_package(vectors.sparkSession)
+    coded = materialize(vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select("vec_id", sign_code("embedding").alias("code")))
     holders = materialize(_first_rows(coded, ["code"], ["vec_id"], k + 1))
-    codes = holders.groupBy("code").agg(F.min("vec_id").alias("least_id"), F.count("*").alias("holders"))
-    index = materialize(codes.select("*", _segments("code")))
+    codes = materialize(holders.groupBy("code").agg(F.min("vec_id").alias("least_id")))
     wanted = coded.where(queries).select("vec_id", F.col("code").alias("query")).distinct()
-    open_queries = wanted.select("query").distinct()
-    found = done = None
-    for radius in range(_WIDTH + 1):
-        masks = [sum(1 << b for b in bits) for bits in combinations(range(_WIDTH), radius)]
-        probes = open_queries.select("query", _segments("query")).withColumn("mask", F.explode(F.lit(masks)))
-        probes = probes.select("query", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-        near = probes.join(index, ["segment", "value"]).select("query", "code", "least_id", "holders")
-        near = near.withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))))
-        near = (near if found is None else near.unionByName(found.join(open_queries, "query", "left_semi"))).distinct()
-        found = materialize(_first_rows(near, ["query"], ["distance", "least_id", "code"], k + 1))
-        covered = _SEGMENTS * (radius + 1) - 1
-        sure = found.where(F.col("distance") <= covered).groupBy("query").agg(F.sum("holders").alias("n")).where(F.col("n") > k)
-        finished = found if radius == _WIDTH else found.join(sure, "query", "left_semi")
-        done = finished if done is None else done.unionByName(finished)
-        open_queries = materialize(open_queries.join(sure, "query", "left_anti"))
-        if open_queries.isEmpty():
-            break
-    near = done.select("query", "code", "distance").join(holders, "code").select("query", "distance", "vec_id")
+    found = materialize(_search_blocks(codes, materialize(wanted.select("query").distinct()), k + 1))
+    near = _first_rows(found, ["query"], ["distance", "least_id"], k + 1).join(holders, "code").select("query", "distance", "vec_id")
     near = materialize(_first_rows(near, ["query"], ["distance", "vec_id"], k + 1))
     pairs = wanted.withColumnRenamed("vec_id", "query_id").join(near, "query").where("query_id != vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
