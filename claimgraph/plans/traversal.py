@@ -40,7 +40,9 @@ def cheapest_referral_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_referral_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral pairs into or out of each watchlisted provider."""
-    return traversal.watchlist_referral_edges(_pairs(spark, data_dir), inputs.watchlist(spark, data_dir))
+    watchlist = inputs.watchlist(spark, data_dir)
+    edges = traversal.edges_of(referred_to_edges(inputs.claims(spark, data_dir)), watchlist)
+    return traversal.watchlist_referral_edges(collapse_pairs(edges), watchlist)
 
 
 def billing_rings(spark: SparkSession, data_dir: str, max_len: int = 4) -> DataFrame:

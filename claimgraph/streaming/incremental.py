@@ -6,8 +6,8 @@ record for it is written. The stream's checkpoint records which source files
 make up each batch, and a batch is only marked done after both writes, so a
 load stopped at any point and restarted from the same checkpoint replays the
 unfinished batch with the same files. The replay overwrites that batch's
-folder, so no batch is committed twice and none is lost; files of a batch are
-only visible once its write job has committed, so a reader sees whole batches.
+folder, so no batch is committed twice and none is lost. Readers take only
+batches whose event is written, so a batch cut off half way stays invisible.
 When the stream is exhausted the table is recounted against the source.
 """
 
@@ -68,7 +68,7 @@ def run_incremental_load(
     spark: SparkSession,
     source_path: str,
     load: IncrementalLoad,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     after_commit: Callable[[int, int], None] | None = None,
 ) -> dict:
     """Load ``source_path`` into ``load.table_path`` batch by batch until it is exhausted.
@@ -156,9 +156,10 @@ def reconcile_incremental(spark: SparkSession, load: IncrementalLoad, total_rows
 
 
 def loaded_table(spark: SparkSession, load: IncrementalLoad) -> DataFrame:
-    """The claims committed so far, without the batch column."""
+    """The claims of the batches committed so far; a batch counts once its event is written."""
     try:
-        return spark.read.parquet(load.table_path).select(*CLAIMS_COLUMNS)
+        committed = spark.read.parquet(load.events_path).select(F.col("batch_no").alias(BATCH_COLUMN))
+        return spark.read.parquet(load.table_path).join(committed, BATCH_COLUMN, "left_semi").select(*CLAIMS_COLUMNS)
     except Exception as err:  # nothing committed yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER" in str(err):
             from claimgraph.sources.claims import CLAIMS_SCHEMA

@@ -1,7 +1,8 @@
 """File stream sources over delivery folders.
 
 The streaming file source reads a folder and treats each new file as input;
-a micro-batch takes up to ``max_files_per_trigger`` files. A table stored as a
+a micro-batch takes enough bytes to keep all cores busy, or up to
+``max_files_per_trigger`` files where that is given. A table stored as a
 single file is streamed from its folder with a glob that matches only it.
 """
 
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimgraph.workspace import local_path
 
+#: Input bytes of a micro-batch for each core of the cluster.
+BYTES_PER_CORE = 1 << 30
+
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one file rather than a folder.
@@ -52,4 +56,6 @@ def parquet_stream(
     reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
     return reader.parquet(folder)

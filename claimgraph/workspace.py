@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +26,18 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="claimgraph-")
+        root = _local_root(sc.applicationId)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(join(root, _PACKAGE_DIR, "rdd-checkpoints"))
     return root
 
 
+@cache
+def _local_root(application: str) -> str:
+    """One temporary folder for each local session."""
+    return tempfile.mkdtemp(prefix="claimgraph-")
+
+
 def join(*parts: str) -> str:
     """Join path parts with '/', keeping a URI scheme intact."""
     head, *rest = parts

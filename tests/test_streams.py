@@ -46,11 +46,13 @@ def test_incremental_load_resumes_after_stop(spark, claim_files, tmp_path):
             raise Stop("stopped")
 
     with pytest.raises(Exception):
-        run_incremental_load(spark, claim_files, load, after_commit=stop_at_third)
+        run_incremental_load(spark, claim_files, load, max_files_per_trigger=1, after_commit=stop_at_third)
     partial = loaded_table(spark, load).count()
     assert 0 < partial < spark.read.parquet(claim_files).count()
-    result = run_incremental_load(spark, claim_files, load)
+    result = run_incremental_load(spark, claim_files, load, max_files_per_trigger=1)
     assert result["status"] == "complete"
+    # A batch made up for the test, written without its event as by a load cut off half way.
+    loaded_table(spark, load).limit(5).write.parquet(str(tmp_path / "table" / "load_batch=9"))
     expected = as_bag(spark_rows(conform_claims(spark.read.parquet(claim_files))))
     assert as_bag(spark_rows(loaded_table(spark, load))) == expected
     progress = spark.read.json(load.progress_path)
@@ -58,6 +60,12 @@ def test_incremental_load_resumes_after_stop(spark, claim_files, tmp_path):
     assert progress.where(F.col("batch_no") == 4).first()["rows_loaded"] == len(expected)
 
 
+def test_small_files_share_a_batch(spark, claim_files, tmp_path):
+    load = IncrementalLoad(table_path=str(tmp_path / "table"), checkpoint_path=str(tmp_path / "ckpt"))
+    assert run_incremental_load(spark, claim_files, load)["status"] == "complete"
+    assert spark.read.json(load.progress_path).count() == 1
+
+
 def _stop_at(batch_id: int):
     def hook(done: int) -> None:
         if done == batch_id:
