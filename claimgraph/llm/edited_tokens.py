@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm.frames import add_columns, add_text_columns, broadcast_if_small
-from claimgraph.llm.tokens import _PIECES, Encoder, share_tokenizer
+from claimgraph.llm.tokens import _PIECES, Encoder, share_tokenizer, shared_encoder
 from claimgraph.workspace import materialize, ship_package
 
 LEAF_PIECES = 64
@@ -89,7 +89,7 @@ def token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
     def build(texts: pa.Array) -> dict[str, pa.Array]:
-        encoder = Encoder(definition.value)
+        encoder = shared_encoder(definition.value)
         chars, tokens = [], []
         for text in texts:
             pieces = _PIECES.findall(text.as_py() or "")
@@ -113,7 +113,7 @@ def count_after_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> Dat
     at = {c: joined.columns.index(c) for c in ("text", "leaf_chars", "leaf_tokens", "_edits")}
 
     def apply(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoder, rows = Encoder(definition.value), []
+        encoder, rows = shared_encoder(definition.value), []
         for text, chars, tokens, changes in zip(*(batch.column(i) for i in at.values())):
             text, tree, encoded = text.as_py() or "", TokenTree(chars.as_py(), tokens.as_py()), 0
             before = tree.tokens

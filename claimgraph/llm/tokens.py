@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -58,3 +59,9 @@ class Encoder(dict):
         if _SEPARATORS.search(text) or any(s in text for s in self._special):
             return self._encode(text)
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """The worker process's encoder, which keeps what it remembers from batch to batch."""
+    return Encoder(definition)
