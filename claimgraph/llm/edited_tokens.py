@@ -78,8 +78,9 @@ class TokenTree:
         pieces = _PIECES.findall(region)
         each = -(-len(pieces) // (last - first + 1)) or 1
         for k, leaf in enumerate(range(first, last + 1)):
-            own = "".join(pieces[k * each : (k + 1) * each])
-            self.set(leaf, len(own), len(encoder.encode(own)) // 4)
+            part = pieces[k * each : (k + 1) * each]
+            own = "".join(part)
+            self.set(leaf, len(own), encoder.count(own, part))
         return text[:at] + inserted + text[end:], len(region)
 
 
@@ -93,9 +94,10 @@ def token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
         chars, tokens = [], []
         for text in texts:
             pieces = _PIECES.findall(text.as_py() or "")
-            leaves = ["".join(pieces[k : k + LEAF_PIECES]) for k in range(0, len(pieces), LEAF_PIECES)]
+            parts = [pieces[k : k + LEAF_PIECES] for k in range(0, len(pieces), LEAF_PIECES)]
+            leaves = ["".join(part) for part in parts]
             chars.append([len(leaf) for leaf in leaves])
-            tokens.append([len(encoder.encode(leaf)) // 4 for leaf in leaves])
+            tokens.append([encoder.count(leaf, part) for leaf, part in zip(leaves, parts)])
         return {"leaf_chars": pa.array(chars, pa.list_(pa.int64())), "leaf_tokens": pa.array(tokens, pa.list_(pa.int64()))}
 
     return add_text_columns(documents, build, "leaf_chars array<long>, leaf_tokens array<long>")

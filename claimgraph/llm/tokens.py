@@ -54,9 +54,19 @@ class Encoder(dict):
             self[piece] = ids
         return ids
 
+    def _is_whole(self, text: str) -> bool:
+        """Whether a text must be encoded as a whole, for special tokens or separators in it."""
+        return bool(_SEPARATORS.search(text)) or any(s in text for s in self._special)
+
+    def count(self, text: str, pieces: list[str]) -> int:
+        """The number of ids of a text that is cut into ``pieces`` already."""
+        if self._is_whole(text):
+            return len(self._encode(text)) // 4
+        return sum(map(len, map(self.__getitem__, pieces))) // 4
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; special tokens in it are recognised as the tokenizer does."""
-        if _SEPARATORS.search(text) or any(s in text for s in self._special):
+        if self._is_whole(text):
             return self._encode(text)
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
