@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,26 @@ def test_models_tell_held_out_texts_apart(spark, empty):
     assert toxicity.score_toxicity(documents, toxicity.train_toxicity(empty, none)).first()["toxicity_score"] == 0.0
 
 
+def test_toxicity_keeps_words_apart(spark):
+    """A harmless word whose hash begins like an insult's does not hide it, also with ratios in many blocks."""
+    names = pa.array([f"w{k}" for k in range(3_000_000)] + ["idiot"])  # made-up words and insult
+    first_bits = np.concatenate([toxicity.tb.range_hashes(s.data, s.offsets[:-1], s.offsets[1:]) for s in toxicity.tb.slices(names)]) >> np.uint64(44)
+    twin = names[int(np.flatnonzero(first_bits[:-1] == first_bits[-1])[0])].as_py()
+    pick = random.Random(2)
+    rows = []
+    for k in range(900):
+        text = " ".join(pick.choice("abcdefgh") + pick.choice("aeiou") * pick.randint(1, 4) for _ in range(60))
+        rows.append((k, text + (" idiot" if k % 5 == 0 else f" {twin}"), None))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    marks = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(600)], "doc_id long, toxic int")
+    scores = []
+    for options in ({}, {"block_words": 64}):
+        scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, marks, **options)).where("doc_id >= 600").toPandas()
+        assert ((scored["toxicity_score"] >= 0.5) == (scored["doc_id"] % 5 == 0)).mean() > 0.97
+        scores.append(scored.sort_values("doc_id")["toxicity_score"].to_numpy())
+    assert np.allclose(*scores)
+
+
 def test_edited_counts_equal_whole_encodings(spark, documents, texts):
     path, pick = tokens.default_tokenizer(), random.Random(4)
     edits = [(k, n, pick.randrange(900), pick.choice((0, 5, 300)), pick.choice(("", " new words", "x\n"))) for k in texts for n in range(3)]
