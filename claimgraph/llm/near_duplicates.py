@@ -245,6 +245,22 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: i
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The texts without all but one, the smallest id, of each near-duplicate group."""
-    dropped = near_duplicates(documents, width, percent).where(~F.col("kept")).select("doc_id")
-    return documents.join(broadcast_if_bounded(materialize(dropped)), "doc_id", "left_anti").select(documents.columns)
+    """The texts with one row, one of the smallest id, left of each near-duplicate group.
+
+    Texts are told apart by content, so rows without an id, repeated rows and
+    different texts of one id are each judged by themselves. Texts without words stay.
+    """
+    keyed = documents.withColumn("_content", F.xxhash64("text"))
+    contents = keyed.select(F.col("_content").alias("doc_id"), "text")
+    groups = near_duplicates(contents, width, percent).where("n_shingles > 0").groupBy(F.col("doc_id").alias("_content"))
+    groups = groups.agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
+    # A NULL id comes after all others.
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id")).alias("least")
+    groups = materialize(groups.join(keyed.groupBy("_content").agg(least), "_content"))
+    best = groups.groupBy("component").agg(F.min(F.struct("least", "_content")).alias("best"), F.sum("copies").alias("rows")).where("rows > 1")
+    best = materialize(best)
+    crowded = materialize(groups.join(best.select("component"), "component", "left_semi").select("_content"))
+    alone = keyed.join(broadcast_if_bounded(crowded), "_content", "left_anti")
+    chosen = best.select(F.col("best._content").alias("_content"), F.col("best.least.doc_id").alias("_least"))
+    one = keyed.join(broadcast_if_bounded(chosen), "_content").where(F.col("doc_id").eqNullSafe(F.col("_least"))).dropDuplicates(["_content"])
+    return alone.select(documents.columns).unionByName(one.select(documents.columns))

@@ -53,6 +53,18 @@ def test_near_duplicates_match_all_pairs(documents, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    pick = random.Random(6)
+    a, b, c, d = (" ".join(str(pick.randrange(10**6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " end"), (None, b), (None, b), (None, b + " end"), (3, c), (4, d), (4, c), (5, None), (5, None), (None, "")]
+    documents = spark.createDataFrame([(k, t, "x") for k, t in rows], SCHEMA).repartition(3)
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert sum(t in (b, b + " end") and k is None for k, t in found) == 1
+    assert sorted((r for r in found if r[1] not in (b, b + " end")), key=str) == sorted([(1, a), (3, c), (4, d), (5, None), (5, None), (None, "")], key=str)
+
+
 @pytest.mark.parametrize("max_group", [5000, 1])
 def test_repeats_match_every_string(documents, texts, max_group):
     found = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(documents, 200, max_group).collect()}
