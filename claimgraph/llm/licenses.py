@@ -1,7 +1,8 @@
 """Finds license statements by an exact set-similarity join with templates.
 
-A text block is a line. It matches a template when it holds at least
-``containment`` of the template's distinct words. Template words are ordered by
+A text block is a run of words, wherever lines break in it. Blocks overlap, so that
+every statement lies whole in one. A block matches a template when at least
+``containment`` of the template's distinct words stand close together in it. Template words are ordered by
 how many blocks of the corpus hold them. A block that lacks all of a template's
 rarest words (its prefix) cannot match, so only prefix words are joined; the
 number of words and the place of the shared word in the common order drop more
@@ -24,6 +25,8 @@ from claimgraph.workspace import materialize
 
 #: Least part of a template's words that a block must hold.
 CONTAINMENT = 0.8
+#: A statement may be spread over so many times the template's number of words.
+REACH = 2
 #: Names of licenses, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Opening statements of common licenses, with their labels.
@@ -75,14 +78,20 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
     )
 
 
+def text_blocks(documents: DataFrame, length: int) -> DataFrame:
+    """Runs of words by ``doc_id`` and ``version``; any ``length`` neighbouring words of a text are whole in one."""
+    words = documents.select("doc_id", "version", F.split(F.trim(plain_words(F.col("text"))), " ").alias("words"))
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(length))
+    return words.select("doc_id", "version", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, 2 * length))).alias("run"))
+
+
 def matching_blocks(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Blocks that match a template: ``doc_id``, ``version``, ``label`` and ``share`` of the template's words."""
     spark = documents.sparkSession
     vocabulary = sorted({w for _, text in templates for w in text.split()})
-    lines = documents.select("doc_id", "version", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    known = F.array_intersect(F.split(plain_words(F.col("line")), " "), F.lit(vocabulary))
+    runs = text_blocks(documents, REACH * max(len(text.split()) for _, text in templates))
     least = min(math.ceil(containment * len(set(text.split()))) for _, text in templates)
-    blocks = lines.select("doc_id", "version", known.alias("tokens"))
+    blocks = runs.select("*", F.array_intersect("run", F.lit(vocabulary)).alias("tokens"))
     counts = blocks.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")).collect()
     order = {r["token"]: r["n"] for r in counts}
     ranked = sorted(vocabulary, key=lambda w: (order.get(w, 0), w))
@@ -90,14 +99,16 @@ def matching_blocks(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     for label, text in templates:
         words = sorted(set(text.split()), key=ranked.index)
         needed = math.ceil(containment * len(words))
-        rows += [(w, place, label, words, needed) for place, w in enumerate(words[: len(words) - needed + 1])]
-    prefixes = spark.createDataFrame(rows, "token string, place int, label string, words array<string>, needed int")
+        rows += [(w, place, label, words, needed, REACH * len(text.split())) for place, w in enumerate(words[: len(words) - needed + 1])]
+    prefixes = spark.createDataFrame(rows, "token string, place int, label string, words array<string>, needed int, reach int")
     prefix_words = F.array_intersect("tokens", F.lit(sorted({r[0] for r in rows})))
     probes = blocks.where(F.size("tokens") >= least).select("*", F.explode(prefix_words).alias("token"))
     pairs = probes.join(F.broadcast(prefixes), "token")
     # The shared word and all rarer ones must leave room for enough common words.
     pairs = pairs.where((F.size("tokens") >= F.col("needed")) & (F.size("words") - F.col("place") >= F.col("needed")))
-    common = F.size(F.array_intersect("tokens", "words"))
+    pairs = pairs.where(F.size(F.array_intersect("tokens", "words")) >= F.col("needed"))
+    close = F.transform(F.sequence(F.lit(0), F.size("run") - 1), lambda at: F.array_intersect(F.slice("run", at + 1, F.col("reach")), "words"))
+    common = F.array_max(F.transform(close, lambda held: F.size(held)))
     return pairs.where(common >= F.col("needed")).select("doc_id", "version", "label", (common / F.size("words")).alias("share"))
 
 

@@ -134,6 +134,15 @@ def test_license_places_and_templates(spark):
     assert (found[3]["n_words"], found[3]["score"], found[4]["n_base"], found[5]["first_word"]) == (0, 0.0, 0, 1)
 
 
+def test_license_statements_may_wrap(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining\n * a copy of this software and associated\n * documentation files"
+    scattered = (" word" * 60).join(["released", "under", "the", "mit", "license"])
+    rows = [(1, bsd), (2, mit), (3, "word " * 85 + bsd + "\nword" * 200), (4, scattered)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == {1: ["bsd"], 2: ["mit"], 3: ["bsd"], 4: []}
+
+
 def test_nearest_codes_match_brute_force(spark):
     pick = np.random.default_rng(5)
     vectors = pick.normal(size=(300, 64)).round(3)
