@@ -2,7 +2,7 @@
 
 A text block is a run of words, wherever lines break in it. Blocks overlap, so that
 every statement lies whole in one. A block matches a template when at least
-``containment`` of the template's distinct words stand close together in it. Template words are ordered by
+``containment`` of the template's distinct words stand close together in it, those that name the license among them. Template words are ordered by
 how many blocks of the corpus hold them. A block that lacks all of a template's
 rarest words (its prefix) cannot match, so only prefix words are joined; the
 number of words and the place of the shared word in the common order drop more
@@ -29,15 +29,15 @@ CONTAINMENT = 0.8
 REACH = 2
 #: Names of licenses, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Opening statements of common licenses, with their labels.
+#: Opening statements of common licenses, with their labels and the words that may not be missing.
 TEMPLATES = [
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("mit", "released under the mit license", "mit"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ""),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "general public"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "general public"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ""),
 ]
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,34 +85,35 @@ def text_blocks(documents: DataFrame, length: int) -> DataFrame:
     return words.select("doc_id", "version", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, 2 * length))).alias("run"))
 
 
-def matching_blocks(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+def matching_blocks(documents: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Blocks that match a template: ``doc_id``, ``version``, ``label`` and ``share`` of the template's words."""
     spark = documents.sparkSession
-    vocabulary = sorted({w for _, text in templates for w in text.split()})
-    runs = text_blocks(documents, REACH * max(len(text.split()) for _, text in templates))
-    least = min(math.ceil(containment * len(set(text.split()))) for _, text in templates)
+    vocabulary = sorted({w for _, text, _ in templates for w in text.split()})
+    runs = text_blocks(documents, REACH * max(len(text.split()) for _, text, _ in templates))
+    least = min(math.ceil(containment * len(set(text.split()))) for _, text, _ in templates)
     blocks = runs.select("*", F.array_intersect("run", F.lit(vocabulary)).alias("tokens"))
     counts = blocks.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")).collect()
     order = {r["token"]: r["n"] for r in counts}
     ranked = sorted(vocabulary, key=lambda w: (order.get(w, 0), w))
     rows = []
-    for label, text in templates:
+    for label, text, names in templates:
         words = sorted(set(text.split()), key=ranked.index)
         needed = math.ceil(containment * len(words))
-        rows += [(w, place, label, words, needed, REACH * len(text.split())) for place, w in enumerate(words[: len(words) - needed + 1])]
-    prefixes = spark.createDataFrame(rows, "token string, place int, label string, words array<string>, needed int, reach int")
+        fixed = (label, words, names.split(), needed, REACH * len(text.split()))
+        rows += [(w, place, *fixed) for place, w in enumerate(words[: len(words) - needed + 1])]
+    prefixes = spark.createDataFrame(rows, "token string, place int, label string, words array<string>, names array<string>, needed int, reach int")
     prefix_words = F.array_intersect("tokens", F.lit(sorted({r[0] for r in rows})))
     probes = blocks.where(F.size("tokens") >= least).select("*", F.explode(prefix_words).alias("token"))
     pairs = probes.join(F.broadcast(prefixes), "token")
     # The shared word and all rarer ones must leave room for enough common words.
     pairs = pairs.where((F.size("tokens") >= F.col("needed")) & (F.size("words") - F.col("place") >= F.col("needed")))
-    pairs = pairs.where(F.size(F.array_intersect("tokens", "words")) >= F.col("needed"))
+    pairs = pairs.where((F.size(F.array_intersect("tokens", "words")) >= F.col("needed")) & (F.size(F.array_except("names", "tokens")) == 0))
     close = F.transform(F.sequence(F.lit(0), F.size("run") - 1), lambda at: F.array_intersect(F.slice("run", at + 1, F.col("reach")), "words"))
-    common = F.array_max(F.transform(close, lambda held: F.size(held)))
+    common = F.array_max(F.transform(close, lambda held: F.when(F.size(F.array_except("names", held)) == 0, F.size(held)).otherwise(0)))
     return pairs.where(common >= F.col("needed")).select("doc_id", "version", "label", (common / F.size("words")).alias("share"))
 
 
-def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Add the phrase columns, ``labels`` (of phrases and blocks) and ``score`` (the best match, 0 to 1) to every text."""
     texts = documents.withColumn("version", F.hash("text"))
     blocks = matching_blocks(texts, templates, containment)

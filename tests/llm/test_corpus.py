@@ -143,6 +143,20 @@ def test_license_statements_may_wrap(spark):
     assert {r["doc_id"]: r["labels"] for r in found.collect()} == {1: ["bsd"], 2: ["mit"], 3: ["bsd"], 4: []}
 
 
+def test_license_statements_name_their_license(spark):
+    expected = {
+        "Released under the MIT License": ["mit"],
+        "Released under the Apache License": ["apache"],
+        "Released under the BSD License": [],
+        "Licensed under the Mozilla License, Version 2.0": [],
+        "Licensed under CC BY-SA 4.0": [],
+        "This work is licensed under the GNU Free Documentation License, version 3": [],
+        "This work is licensed under the GNU General Public License, version 3": ["gpl"],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert {text: r["labels"] for text, r in zip(expected, sorted(found, key=lambda r: r["doc_id"]))} == expected
+
+
 def test_nearest_codes_match_brute_force(spark):
     pick = np.random.default_rng(5)
     vectors = pick.normal(size=(300, 64)).round(3)
