@@ -72,7 +72,7 @@ def name_runs(data: np.ndarray, offsets: np.ndarray, span: int) -> dict[str, np.
     # A run can hold the same string twice only if its name's piece stands in it twice.
     padded = np.concatenate((np.zeros(width - 1, np.uint64), np.where(valid, names, np.uint64(0)), np.zeros(width - 1, np.uint64)))
     named = np.flatnonzero(pieces == _windowed(padded, width, np.maximum))
-    twice = np.flatnonzero((pieces[named[1:]] == pieces[named[:-1]]) & (named[1:] - named[:-1] < width))
+    twice = np.flatnonzero((pieces[named[1:]] == pieces[named[:-1]]) & (named[1:] - named[:-1] <= width))
     inside = np.maximum(named[twice + 1] - width + 1, offsets[np.searchsorted(offsets, named[twice], "right") - 1])
     inner = np.zeros(len(first), bool)
     inner[np.searchsorted(first, inside, "right") - 1] = True

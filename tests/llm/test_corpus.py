@@ -71,6 +71,14 @@ def test_repeats_match_every_string(documents, texts, max_group):
     assert found == models.without_repeats(texts, 200)
 
 
+def test_repeats_of_lines_of_any_length(spark):
+    """Also lines as long as the distance at which one piece can name neighbouring strings."""
+    pick = random.Random(8)
+    texts = {n: ("".join(pick.choices("abcdefghij ", k=n)) + "\n") * 4 for n in range(165, 172)}
+    lines = spark.createDataFrame([(k, t, None) for k, t in texts.items()], SCHEMA)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(lines).collect()} == models.without_repeats(texts, 200)
+
+
 def test_repeats_keep_columns_and_empty_tables(documents, empty):
     assert repeats.cut_repeats(documents).columns == documents.columns
     assert repeats.remove_repeats(empty).count() == 0
