@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgraph.llm import decontamination, hamming, licenses, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
+from claimgraph.llm import decontamination, hamming, infilling, licenses, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
 from claimgraph.workspace import join
 
 
@@ -87,3 +87,13 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by sign code, of every twentieth vector id."""
     return hamming.nearest_codes(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 10)
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged to have its middle filled in, with digests of the output and of what it restores to."""
+    made = infilling.fill_in_middle(read(spark, data_dir, "documents"))
+    original = infilling.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"),
+    )
