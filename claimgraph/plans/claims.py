@@ -55,3 +55,10 @@ def preview_claims(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
     return preview(inputs.raw_claims(spark, data_dir), n)
 
+
+
+def late_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed claims that lie more than three months behind the month order of their file."""
+    from claimgraph.operators.lateness import late_claim_rows as late
+
+    return late(inputs.raw_claims(spark, data_dir))

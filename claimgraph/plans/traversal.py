@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgraph.operators import communities, rings, traversal
+from claimgraph.operators import communities, leads, rings, risk, similarity, traversal
+from claimgraph.operators.graph import billed_for_edges
 from claimgraph.operators.graph import referral_pairs as collapse_pairs
 from claimgraph.operators.graph import referred_to_edges
 from claimgraph.plans import inputs
@@ -63,3 +64,18 @@ def provider_communities(spark: SparkSession, data_dir: str, max_rounds: int = 1
 def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers per community."""
     return communities.community_sizes(provider_communities(spark, data_dir))
+
+
+def watchlist_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly referrals lead from watchlisted providers to every other."""
+    return risk.risk_spread(_pairs(spark, data_dir), _sources(spark, data_dir))
+
+
+def similar_billers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten providers whose billed procedures are most like those of each watchlisted one."""
+    return similarity.similar_billers(billed_for_edges(inputs.claims(spark, data_dir)), _sources(spark, data_dir))
+
+
+def investigation_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sign of fraud, one row per provider."""
+    return leads.investigation_leads(inputs.claims(spark, data_dir), inputs.watchlist(spark, data_dir))

@@ -79,8 +79,8 @@ def _strict_cast(c: Column, source: T.DataType, target: T.DataType, name: str) -
     ).otherwise(converted)
 
 
-def conform_claims(df: DataFrame, by: str = "position") -> DataFrame:
-    """Bind seven columns to the claims names and types.
+def conformed_columns(df: DataFrame, by: str = "position") -> list[Column]:
+    """The seven columns of ``df`` under the claims names and types.
 
     ``by="position"`` takes the columns in file order whatever they are called;
     ``by="name"`` matches them case-insensitively by name instead. The job fails
@@ -110,7 +110,12 @@ def conform_claims(df: DataFrame, by: str = "position") -> DataFrame:
         elif target.name == PAID_COLUMN:
             c = nan_to_null(c)
         out.append(c.cast(target.dataType).alias(target.name))
-    return df.select(*out)
+    return out
+
+
+def conform_claims(df: DataFrame, by: str = "position") -> DataFrame:
+    """The claims with their names and types, as :func:`conformed_columns` binds them."""
+    return df.select(*conformed_columns(df, by))
 
 
 def claims_view(df: DataFrame) -> DataFrame:
