@@ -5,16 +5,19 @@ of its rows, each into its own batch folder of the two edge tables. A replayed
 batch (after a stop) rewrites its folders with the same rows, so no edge is
 lost or repeated, while repeated claim rows still give repeated edges.
 
-Nodes need state: a key seen in many batches is written once. The node table
-written so far is that state: each batch writes only keys it does not hold,
-and the stream's checkpoint says which batches are done, so a restart resumes
-at the first unfinished batch.
+Nodes need state: a key seen in many batches is written once. The keys seen so
+far are kept in Spark's state store, dealt out by key, so a batch looks up its own
+keys only, however many nodes are stored. The state is saved with the stream's
+checkpoint: a restart resumes at the first unfinished batch, with the keys as they
+were before it. For very many nodes, choose the RocksDB state store in the session,
+which keeps them on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from claimgraph.operators.graph import (
 )
 from claimgraph.sources.claims import claims_view
 from claimgraph.streaming.sources import parquet_stream
-from claimgraph.workspace import join
+from claimgraph.workspace import join, ship_package
 
 EDGE_COLUMNS = ["edge_type", "from_npi", "to_npi", "hcpcs_code", "month", "claims", "paid", "beneficiaries"]
 
@@ -110,6 +113,12 @@ def node_keys(claims: DataFrame) -> DataFrame:
     return keys.where(is_valid_key("node_key"))
 
 
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        yield from table.group_by(table.column_names).aggregate([]).to_batches()
+
+
 def run_node_stream(
     spark: SparkSession,
     source_path: str,
@@ -120,25 +129,21 @@ def run_node_stream(
 ) -> None:
     """Append each node key the first time it is seen to the node table at ``output_path``.
 
-    Each micro-batch's keys are made distinct first, an aggregate that
-    collapses a hot provider on the map side; keys already written by earlier
-    batches are then removed by an anti join with the stored nodes, and the
-    rest go into the batch's own folder. A replayed batch compares against the
-    batches before it only and rewrites its folder, so no key is written twice.
+    A hot provider's rows are reduced to one key for each batch of rows read, before
+    keys are dealt out. A replayed batch finds the same new keys and rewrites its
+    folder, so no key is written twice.
     """
-    claims = claims_view(parquet_stream(spark, source_path, max_files_per_trigger))
+    ship_package(spark)
+    keys = node_keys(claims_view(parquet_stream(spark, source_path, max_files_per_trigger)))
+    fresh = keys.mapInArrow(_distinct_rows, keys.schema).dropDuplicates(["node_type", "node_key"])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        keys = node_keys(batch).distinct()
-        if batch_id > 0:
-            written = spark.read.parquet(output_path).where(F.col("batch") < batch_id).select("node_type", "node_key")
-            keys = keys.join(written, ["node_type", "node_key"], "left_anti")
-        keys.write.mode("overwrite").parquet(join(output_path, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(join(output_path, f"batch={batch_id}"))
         if after_commit:
             after_commit(batch_id)
 
     query = (
-        claims.writeStream.foreachBatch(commit)
+        fresh.writeStream.foreachBatch(commit)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

@@ -1,28 +1,30 @@
 """Incremental claims load: separately committed batches that survive a stop.
 
 The raw claims are read as a file stream; each micro-batch is conformed and
-written into its own batch folder of the claims table, then one progress
-record for it is written. The stream's checkpoint records which source files
-make up each batch, and a batch is only marked done after both writes, so a
-load stopped at any point and restarted from the same checkpoint replays the
-unfinished batch with the same files. The replay overwrites that batch's
-folder, so no batch is committed twice and none is lost. Readers take only
-batches whose event is written, so a batch cut off half way stays invisible.
+written into a folder of its own in the claims table, then one event names this
+folder. The stream's checkpoint records which source files make up each batch,
+and a batch is only marked done after both writes, so a load stopped at any
+point and restarted from the same checkpoint replays the unfinished batch with
+the same files. Every attempt has a new folder, and readers take only the one
+that a batch's first event names: a batch is seen as a whole or not at all, and a
+replay never touches rows that readers see.
 When the stream is exhausted the table is recounted against the source.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimgraph.operators.loads import BATCH_SCHEMA, progress_columns
-from claimgraph.sources.claims import CLAIMS_COLUMNS, conform_claims
+from claimgraph.sources.claims import CLAIMS_COLUMNS, CLAIMS_SCHEMA, conform_claims
 from claimgraph.streaming.sources import parquet_stream
 from claimgraph.sources.runlog import new_id
 from claimgraph.workspace import join
@@ -88,18 +90,21 @@ def run_incremental_load(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch_no = batch_id + 1
+        attempt = f"{batch_no}-{uuid.uuid4().hex}"
+        if _is_committed(spark, load, batch_no):
+            return
         if running.get("next_batch") != batch_no:
             running["rows_before"] = _rows_before(spark, load, batch_no)
         obs = Observation(f"incremental_batch_{batch_id}")
         counted = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(join(load.table_path, f"{BATCH_COLUMN}={batch_no}"))
+        counted.write.parquet(join(load.table_path, f"{BATCH_COLUMN}={attempt}"))
         rows = int(obs.get["rows"])
         now = datetime.now(timezone.utc)
         event = spark.createDataFrame(
             [(identity["load_id"], batch_no, rows, total_rows, time.time() - identity["started"], now)], BATCH_SCHEMA
         )
-        event.write.mode("overwrite").parquet(join(load.events_path, f"batch_no={batch_no}"))
         _write_progress(load, event, batch_no, running["rows_before"])
+        event.withColumn(BATCH_COLUMN, F.lit(attempt)).coalesce(1).write.mode("append").parquet(load.events_path)
         running["rows_before"] += rows
         running["next_batch"] = batch_no + 1
         if after_commit:
@@ -115,12 +120,24 @@ def run_incremental_load(
     return reconcile_incremental(spark, load, total_rows)
 
 
+def _is_committed(spark: SparkSession, load: IncrementalLoad, batch_no: int) -> bool:
+    """Whether the batch has an event, so that only its mark in the stream's checkpoint was lost."""
+    return not _events(spark, load).where(F.col("batch_no") == batch_no).isEmpty()
+
+
+def _events(spark: SparkSession, load: IncrementalLoad) -> DataFrame:
+    """The events of committed batches, each with the folder that was committed."""
+    schema = StructType([*BATCH_SCHEMA.fields, StructField(BATCH_COLUMN, StringType())])
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(load.events_path)
+    return spark.read.schema(schema).parquet(load.events_path)
+
+
 def _rows_before(spark: SparkSession, load: IncrementalLoad, batch_no: int) -> int:
     """Rows of the batches committed before ``batch_no``, from their events."""
     if batch_no <= 1:
         return 0
     # Batches commit in order, so every earlier batch's event is written.
-    earlier = spark.read.parquet(load.events_path).where(F.col("batch_no") < batch_no)
+    earlier = _events(spark, load).where(F.col("batch_no") < batch_no)
     return int(earlier.agg(F.coalesce(F.sum("batch_rows"), F.lit(0))).first()[0])
 
 
@@ -157,15 +174,12 @@ def reconcile_incremental(spark: SparkSession, load: IncrementalLoad, total_rows
 
 def loaded_table(spark: SparkSession, load: IncrementalLoad) -> DataFrame:
     """The claims of the batches committed so far; a batch counts once its event is written."""
-    try:
-        committed = spark.read.parquet(load.events_path).select(F.col("batch_no").alias(BATCH_COLUMN))
-        return spark.read.parquet(load.table_path).join(committed, BATCH_COLUMN, "left_semi").select(*CLAIMS_COLUMNS)
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER" in str(err):
-            from claimgraph.sources.claims import CLAIMS_SCHEMA
-
-            return spark.createDataFrame([], CLAIMS_SCHEMA)
-        raise
+    committed = _events(spark, load).select(BATCH_COLUMN)
+    if committed.isEmpty():
+        return spark.createDataFrame([], CLAIMS_SCHEMA)
+    schema = StructType([*CLAIMS_SCHEMA.fields, StructField(BATCH_COLUMN, StringType())])
+    stored = spark.read.schema(schema).parquet(load.table_path)
+    return stored.join(committed, BATCH_COLUMN, "left_semi").select(*CLAIMS_COLUMNS)
 
 
 def incremental_claims_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +187,7 @@ def incremental_claims_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimgraph.plans import inputs
     from claimgraph.workspace import fresh_dir
 
+    inputs.require_verified_claims(spark, data_dir)
     root = fresh_dir(spark, "incremental")
     load = IncrementalLoad(table_path=join(root, "claims"), checkpoint_path=join(root, "checkpoint"))
     result = run_incremental_load(spark, inputs.table_path(data_dir, inputs.CLAIMS_TABLE), load)

@@ -52,10 +52,26 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return join(shared_root(spark), _PACKAGE_DIR, *parts)
 
 
+#: Folders that this process made up names for and may remove again.
+_OWN_DIRS: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, never used folder below the shared root for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return work_dir(spark, *parts, f"{stamp}-{uuid.uuid4().hex[:12]}")
+    path = work_dir(spark, *parts, f"{stamp}-{uuid.uuid4().hex[:12]}")
+    _OWN_DIRS.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process made by :func:`fresh_dir`; any other path is left alone."""
+    if path not in _OWN_DIRS:
+        return False
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _OWN_DIRS.remove(path)
+    return True
 
 
 def local_path(path: str) -> str:
