@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm.numbering import number_within
-from claimgraph.llm.tokens import Encoder, share_tokenizer
+from claimgraph.llm.tokens import share_tokenizer, shared_encoder
 from claimgraph.workspace import materialize, ship_package
 
 #: Tokens of a sequence, and the id that ends a document.
@@ -115,7 +115,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = shared_encoder(definition.value)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []

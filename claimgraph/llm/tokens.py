@@ -11,11 +11,12 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Pieces a task remembers, and the longest one it does.
-CACHE_PIECES, CACHE_CHARS = 1_000_000, 64
+#: Pieces remembered before older ones are given up (about 60 MB), and the longest one that is.
+CACHE_PIECES, CACHE_CHARS = 300_000, 64
 
 _PIECES = re.compile(r"\s*\S+|\s+")
 #: Python takes these for white space; encodings do not.
@@ -33,23 +34,29 @@ def default_tokenizer() -> str:
 
 
 class Encoder(dict):
-    """Maps pieces of text to their ids as little-endian 32-bit integers."""
+    """Maps pieces of text to their ids as little-endian 32-bit integers.
+
+    Pieces are remembered in two generations. When the newer one is full, it becomes
+    the older one, and what was not asked for meanwhile is forgotten.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return np.array(ids, "<u4").tobytes() if len(ids) > 8 else b"".join([i.to_bytes(4, "little") for i in ids])
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece)
+        ids = self._older.get(piece) or self._encode(piece)
         if len(piece) <= CACHE_CHARS:
             if len(self) >= CACHE_PIECES:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
