@@ -37,6 +37,8 @@ from claimgraph.workspace import ship_package
 MAX_LABELLED = 6000
 #: Length of the latent vectors, and the number of neighbours that vote.
 DIMENSIONS, NEIGHBOURS = 64, 15
+#: Texts compared with all labelled ones at once.
+BLOCK_TEXTS = 256
 
 _PUNCTUATION = [b for b in range(0x21, 0x7F) if not chr(b).isalnum()]
 _CLASS = np.full(256, 6, np.int64)
@@ -112,6 +114,8 @@ class QualityModel:
         """Similarity-weighted share of good labels among the nearest labelled texts."""
         if not len(self.labels):
             return np.full(len(terms), 0.5)
+        if len(terms) > BLOCK_TEXTS:
+            return np.concatenate([self.score(terms[n : n + BLOCK_TEXTS]) for n in range(0, len(terms), BLOCK_TEXTS)])
         similar = self.vector(terms) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         near = np.argpartition(-similar, k - 1, axis=1)[:, :k]
