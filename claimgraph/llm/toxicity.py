@@ -114,7 +114,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in tb.slices(batch.column("text")):
             hashes, first = _word_hashes(s)
             owner = np.repeat(np.arange(s.first, s.last), np.diff(first))
-            counts = np.stack([label[owner] == _ORDINARY, label[owner] == _TOXIC, np.zeros(len(owner), bool)], 1)
+            first_time = np.zeros(len(owner), bool)
+            first_time[np.unique(tb.mix(tb.mix(owner.astype(np.uint64)) + hashes), return_index=True)[1]] = True
+            counts = np.stack([first_time & (label[owner] == _ORDINARY), first_time & (label[owner] == _TOXIC), np.zeros(len(owner), bool)], 1)
             counts[_first_contexts(hashes, owner), 2] = True
             parts.append(_summed(hashes, counts))
         if not parts:
@@ -125,7 +127,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per word hash: its count in ordinary and toxic texts, and its contexts in all texts."""
+    """Per word hash: the ordinary and the toxic texts that have it, and its contexts in all texts.
+
+    A word counts once for each text, so one that a single text repeats is no evidence.
+    """
     labelled = documents.select("doc_id", "text").join(broadcast_if_bounded(labels), "doc_id", "left")
     counts = labelled.select("text", "label").mapInArrow(_count_words, "word long, ordinary long, toxic long, shared long")
     return counts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "shared")))
