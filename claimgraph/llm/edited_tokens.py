@@ -22,6 +22,7 @@ from claimgraph.llm.tokens import _PIECES, Encoder, share_tokenizer, shared_enco
 from claimgraph.workspace import materialize, ship_package
 
 LEAF_PIECES = 64
+LEAF_COLUMNS = ("leaf_chars", "leaf_tokens")
 
 
 class TokenTree:
@@ -84,6 +85,14 @@ class TokenTree:
         return text[:at] + inserted + text[end:], len(region)
 
 
+def _leaves(text: str, encoder: Encoder) -> tuple[list[int], list[int]]:
+    """Characters and tokens of each leaf of a text."""
+    pieces = _PIECES.findall(text)
+    parts = [pieces[k : k + LEAF_PIECES] for k in range(0, len(pieces), LEAF_PIECES)]
+    texts = ["".join(part) for part in parts]
+    return [len(t) for t in texts], [encoder.count(t, part) for t, part in zip(texts, parts)]
+
+
 def token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Add the characters and tokens of each leaf, ``leaf_chars`` and ``leaf_tokens``, to every text."""
     ship_package(documents.sparkSession)
@@ -91,41 +100,43 @@ def token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def build(texts: pa.Array) -> dict[str, pa.Array]:
         encoder = shared_encoder(definition.value)
-        chars, tokens = [], []
-        for text in texts:
-            pieces = _PIECES.findall(text.as_py() or "")
-            parts = [pieces[k : k + LEAF_PIECES] for k in range(0, len(pieces), LEAF_PIECES)]
-            leaves = ["".join(part) for part in parts]
-            chars.append([len(leaf) for leaf in leaves])
-            tokens.append([encoder.count(leaf, part) for leaf, part in zip(leaves, parts)])
-        return {"leaf_chars": pa.array(chars, pa.list_(pa.int64())), "leaf_tokens": pa.array(tokens, pa.list_(pa.int64()))}
+        leaves = [_leaves(text.as_py() or "", encoder) for text in texts]
+        return {name: pa.array([own[k] for own in leaves], pa.list_(pa.int64())) for k, name in enumerate(LEAF_COLUMNS)}
 
     return add_text_columns(documents, build, "leaf_chars array<long>, leaf_tokens array<long>")
 
 
-def count_after_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
-    """Apply ``edits`` (``doc_id``, ``number``, ``at``, ``removed``, ``inserted``) to texts with their trees.
+def count_after_edits(texts: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
+    """Apply ``edits`` (``doc_id``, ``number``, ``at``, ``removed``, ``inserted``) to texts.
 
-    Adds ``tokens_before``, ``tokens_after`` and ``encoded_chars``, and puts the edited text in ``text``.
+    Adds ``tokens_before``, ``tokens_after`` and ``encoded_chars``, puts the edited text
+    in ``text`` and its leaves in ``leaf_chars`` and ``leaf_tokens``. If the texts come
+    with their leaves, from :func:`token_trees` or earlier edits, nothing but the
+    regions of the edits is encoded; otherwise the leaves are made first.
     """
-    definition = share_tokenizer(trees.sparkSession, tokenizer)
+    ship_package(texts.sparkSession)
+    definition = share_tokenizer(texts.sparkSession, tokenizer)
     lists = edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("number", "at", "removed", "inserted"))).alias("_edits"))
     size = F.aggregate("_edits", F.lit(64), lambda total, e: total + 48 + F.coalesce(F.octet_length(e["inserted"]), F.lit(0)))
-    joined = trees.join(broadcast_if_small(materialize(lists), size), "doc_id", "left")
-    at = {c: joined.columns.index(c) for c in ("text", "leaf_chars", "leaf_tokens", "_edits")}
+    joined = texts.join(broadcast_if_small(materialize(lists), size), "doc_id", "left")
+    text_at, edits_at = joined.columns.index("text"), joined.columns.index("_edits")
+    leaves_at = [joined.columns.index(c) for c in LEAF_COLUMNS if c in joined.columns]
 
     def apply(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         encoder, rows = shared_encoder(definition.value), []
-        for text, chars, tokens, changes in zip(*(batch.column(i) for i in at.values())):
-            text, tree, encoded = text.as_py() or "", TokenTree(chars.as_py(), tokens.as_py()), 0
+        for row, (text, changes) in enumerate(zip(batch.column(text_at), batch.column(edits_at))):
+            text, encoded = text.as_py() or "", 0
+            chars, tokens = [batch.column(at)[row].as_py() for at in leaves_at] or _leaves(text, encoder)
+            tree = TokenTree(chars, tokens)
             before = tree.tokens
             for e in changes.as_py() or ():
                 text, n = tree.edit(text, e["at"] or 0, e["removed"] or 0, e["inserted"] or "", encoder)
                 encoded += n
-            rows.append((text, before, tree.tokens, encoded))
-        columns = list(zip(*rows)) or [()] * 4
-        names = ("tokens_before", "tokens_after", "encoded_chars")
-        return {"text": pa.array(columns[0], pa.string()), **{n: pa.array(c, pa.int64()) for n, c in zip(names, columns[1:])}}
-
-    added = "text string, tokens_before long, tokens_after long, encoded_chars long"
-    return add_columns(joined, apply, added).drop("_edits", "leaf_chars", "leaf_tokens")
+            rows.append((text, before, tree.tokens, encoded, *(s[tree.leaves :] for s in tree.sums)))
+        columns = list(zip(*rows)) or [()] * 6
+        names = ("text", "tokens_before", "tokens_after", "encoded_chars", *LEAF_COLUMNS)
+        kinds = (pa.string(), *[pa.int64()] * 3, *[pa.list_(pa.int64())] * 2)
+        return {n: pa.array(c, kind) for n, c, kind in zip(names, columns, kinds)}
+
+    added = "text string, tokens_before long, tokens_after long, encoded_chars long, leaf_chars array<long>, leaf_tokens array<long>"
+    return add_columns(joined, apply, added).drop("_edits")
