@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimgraph.workspace import fresh_dir
+
 
 def arrow_column(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """One Arrow array from the arrays of a batch's slices."""
@@ -48,3 +50,15 @@ def broadcast_if_small(df: DataFrame, row_bytes: Column, max_bytes: int = 64 <<
     """
     total = df.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(df) if total <= max_bytes else df
+
+
+def plainly_named(documents: DataFrame) -> DataFrame:
+    """The texts with names for all other columns that no operator uses itself."""
+    return documents.toDF(*(c if c in ("doc_id", "text") else f"_column_{n}" for n, c in enumerate(documents.columns)))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a large intermediate table by writing it, compressed, to the shared folder."""
+    path = fresh_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -35,8 +35,10 @@ _SALTS = 64
 
 
 def sign_code(vector: str) -> Column:
-    """One bit per dimension, set where it is positive; at most 64 dimensions."""
-    bits = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+    """One bit per dimension, set where it is positive; vectors of over 64 dimensions stop the job."""
+    too_wide = F.raise_error(F.lit("vectors may have 64 dimensions at most"))
+    checked = F.when(F.size(vector) > 64, too_wide).otherwise(F.col(vector))
+    bits = F.transform(checked, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 
 

@@ -79,14 +79,14 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Da
 
 
 def text_blocks(documents: DataFrame, length: int) -> DataFrame:
-    """Runs of words by ``doc_id`` and ``version``; any ``length`` neighbouring words of a text are whole in one."""
-    words = documents.select("doc_id", "version", F.split(F.trim(plain_words(F.col("text"))), " ").alias("words"))
+    """Runs of words by ``doc_id`` and ``_version``; any ``length`` neighbouring words of a text are whole in one."""
+    words = documents.select("doc_id", "_version", F.split(F.trim(plain_words(F.col("text"))), " ").alias("words"))
     starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(length))
-    return words.select("doc_id", "version", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, 2 * length))).alias("run"))
+    return words.select("doc_id", "_version", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, 2 * length))).alias("run"))
 
 
 def matching_blocks(documents: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Blocks that match a template: ``doc_id``, ``version``, ``label`` and ``share`` of the template's words."""
+    """Blocks that match a template: ``doc_id``, ``_version``, ``label`` and ``share`` of the template's words."""
     spark = documents.sparkSession
     vocabulary = sorted({w for _, text, _ in templates for w in text.split()})
     runs = text_blocks(documents, REACH * max(len(text.split()) for _, text, _ in templates))
@@ -110,17 +110,17 @@ def matching_blocks(documents: DataFrame, templates: list[tuple[str, str, str]]
     pairs = pairs.where((F.size(F.array_intersect("tokens", "words")) >= F.col("needed")) & (F.size(F.array_except("names", "tokens")) == 0))
     close = F.transform(F.sequence(F.lit(0), F.size("run") - 1), lambda at: F.array_intersect(F.slice("run", at + 1, F.col("reach")), "words"))
     common = F.array_max(F.transform(close, lambda held: F.when(F.size(F.array_except("names", held)) == 0, F.size(held)).otherwise(0)))
-    return pairs.where(common >= F.col("needed")).select("doc_id", "version", "label", (common / F.size("words")).alias("share"))
+    return pairs.where(common >= F.col("needed")).select("doc_id", "_version", "label", (common / F.size("words")).alias("share"))
 
 
 def scan_licenses(documents: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Add the phrase columns, ``labels`` (of phrases and blocks) and ``score`` (the best match, 0 to 1) to every text."""
-    texts = documents.withColumn("version", F.hash("text"))
+    texts = documents.withColumn("_version", F.hash("text"))
     blocks = matching_blocks(texts, templates, containment)
-    found = materialize(blocks.groupBy("doc_id", "version").agg(F.collect_set("label").alias("_labels"), F.max("share").alias("_share")))
-    found = found.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("version") == F.col("_version"))
+    found = materialize(blocks.groupBy("doc_id", "_version").agg(F.collect_set("label").alias("_labels"), F.max("share").alias("_share")))
+    found = found.withColumnsRenamed({"doc_id": "_their_id", "_version": "_their_version"})
+    same = F.col("doc_id").eqNullSafe(F.col("_their_id")) & (F.col("_version") == F.col("_their_version"))
     both = phrase_places(texts).drop(*({"text"} & set(documents.columns))).join(found, same, "left")
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("_labels", F.array().cast("array<string>"))))
     score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("_share", F.lit(0.0)))
-    return both.withColumn("labels", labels).withColumn("score", score).drop("_doc_id", "_version", "_labels", "_share", "version")
+    return both.withColumn("labels", labels).withColumn("score", score).drop("_their_id", "_their_version", "_labels", "_share", "_version")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.llm import textbytes as tb
-from claimgraph.llm.frames import add_columns, broadcast_if_small
+from claimgraph.llm.frames import add_columns, broadcast_if_small, plainly_named, stored
 from claimgraph.llm.suffixes import covered_by_repeats
 from claimgraph.workspace import materialize, ship_package
 
@@ -84,7 +84,7 @@ def name_runs(data: np.ndarray, offsets: np.ndarray, span: int) -> dict[str, np.
 
 
 def _runs(documents: DataFrame, span: int) -> DataFrame:
-    """The runs of all texts, by ``doc_id`` and ``version``; ``at`` and ``until`` are bytes of the text."""
+    """The runs of all texts, by ``doc_id`` and ``_version``; ``at`` and ``until`` are bytes of the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,20 +93,20 @@ def _runs(documents: DataFrame, span: int) -> DataFrame:
                 rows, base = pa.array(runs["text"] + s.first), s.offsets[runs["text"]]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(rows), batch.column("version").take(rows),
+                        batch.column("doc_id").take(rows), batch.column("_version").take(rows),
                         pa.array(runs["first"] - base, pa.int64()), pa.array(runs["last"] + span - base, pa.int64()),
                         pa.array(runs["name"]), pa.array(runs["content"]), pa.array(runs["inner"], pa.bool_()),
                     ],
-                    ["doc_id", "version", "at", "until", "name", "content", "inner"],
+                    ["doc_id", "_version", "at", "until", "name", "content", "inner"],
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(cut, f"doc_id {id_type}, version int, at long, until long, name long, content long, inner boolean")
+    return documents.mapInArrow(cut, f"doc_id {id_type}, _version int, at long, until long, name long, content long, inner boolean")
 
 
 def _per_text(spans: DataFrame, name: str, *fields: str) -> DataFrame:
     """One row per text with the list of its spans, sent to all tasks only if small."""
-    lists = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*fields)).alias(name))
+    lists = spans.groupBy("doc_id", "_version").agg(F.collect_list(F.struct(*fields)).alias(name))
     if fields == ("at", "until"):
         lists = lists.mapInArrow(_merge_lists, lists.schema)
     return broadcast_if_small(materialize(lists), F.size(name) * 16 * len(fields) + 64)
@@ -121,9 +121,9 @@ def _merge_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_spans(documents: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Join texts with their spans; a NULL id equals a NULL id."""
-    lists = lists.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("version") == F.col("_version"))
-    return documents.join(lists, same, how).drop("_doc_id", "_version")
+    lists = lists.withColumnsRenamed({"doc_id": "_their_id", "_version": "_their_version"})
+    same = F.col("doc_id").eqNullSafe(F.col("_their_id")) & (F.col("_version") == F.col("_their_version"))
+    return documents.join(lists, same, how).drop("_their_id", "_their_version")
 
 
 def _cut_bytes(texts: DataFrame) -> DataFrame:
@@ -134,13 +134,13 @@ def _cut_bytes(texts: DataFrame) -> DataFrame:
             for row, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs").to_pylist())):
                 data = text.as_buffer()
                 rows = pa.array([row] * len(runs))
-                columns = [batch.column("doc_id").take(rows), batch.column("version").take(rows)]
+                columns = [batch.column("doc_id").take(rows), batch.column("_version").take(rows)]
                 columns += [pa.array([r[c] for r in runs], pa.int64()) for c in ("at", "name", "variants")]
                 columns.append(pa.array([data[r["at"] : r["until"]].to_pybytes() for r in runs], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "at", "name", "variants", "bytes"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_version", "at", "name", "variants", "bytes"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, version int, at long, name long, variants long, bytes binary")
+    return texts.mapInArrow(cut, f"doc_id {id_type}, _version int, at long, name long, variants long, bytes binary")
 
 
 def _sorted_repeats(runs: DataFrame, span: int) -> DataFrame:
@@ -159,8 +159,8 @@ def _sorted_repeats(runs: DataFrame, span: int) -> DataFrame:
         run = np.searchsorted(offsets, first, "right") - 1
         at = table["at"].to_numpy()[run] - offsets[run]
         rows = table.take(pa.array(run)).combine_chunks()
-        columns = [rows["doc_id"].combine_chunks(), rows["version"].combine_chunks(), pa.array(first + at), pa.array(last + at)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "at", "until"])
+        columns = [rows["doc_id"].combine_chunks(), rows["_version"].combine_chunks(), pa.array(first + at), pa.array(last + at)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "_version", "at", "until"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -180,7 +180,7 @@ def _sorted_repeats(runs: DataFrame, span: int) -> DataFrame:
 
     id_type = runs.schema["doc_id"].dataType.simpleString()
     runs = runs.repartition("name").sortWithinPartitions("name")
-    return runs.mapInArrow(scan, f"doc_id {id_type}, version int, at long, until long")
+    return runs.mapInArrow(scan, f"doc_id {id_type}, _version int, at long, until long")
 
 
 def _counted_repeats(runs: DataFrame, span: int) -> DataFrame:
@@ -196,31 +196,31 @@ def _counted_repeats(runs: DataFrame, span: int) -> DataFrame:
                 rows = pa.array(run + s.first)
                 one, two = tb.range_hashes(s.data, start, start + span), tb.range_hashes(~s.data, start, start + span)
                 at = batch.column("at").to_numpy()[run + s.first] + inside
-                columns = [batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(at)]
+                columns = [batch.column("doc_id").take(rows), batch.column("_version").take(rows), pa.array(at)]
                 columns += [pa.array(one.view(np.int64)), pa.array(two.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "at", "hash_1", "hash_2"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "_version", "at", "hash_1", "hash_2"])
 
     id_type = runs.schema["doc_id"].dataType.simpleString()
-    strings = materialize(runs.mapInArrow(hash_strings, f"doc_id {id_type}, version int, at long, hash_1 long, hash_2 long"))
+    strings = materialize(runs.mapInArrow(hash_strings, f"doc_id {id_type}, _version int, at long, hash_1 long, hash_2 long"))
     again = strings.groupBy("hash_1", "hash_2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return strings.join(again, ["hash_1", "hash_2"]).select("doc_id", "version", "at", (F.col("at") + span).alias("until"))
+    return strings.join(again, ["hash_1", "hash_2"]).select("doc_id", "_version", "at", (F.col("at") + span).alias("until"))
 
 
 def repeated_spans(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP) -> DataFrame:
-    """Byte ranges covered by repeats, overlapping ones included, by ``doc_id`` and ``version``."""
-    runs = materialize(_runs(documents, span))
+    """Byte ranges covered by repeats, overlapping ones included, by ``doc_id`` and ``_version``."""
+    runs = stored(_runs(documents, span))
     same = ["name", "content"]
-    place = F.min(F.struct("doc_id", "version", "at", "until")).alias("place")
+    place = F.min(F.struct("doc_id", "_version", "at", "until")).alias("place")
     contents = runs.groupBy(same).agg(F.count("*").alias("copies"), F.max("inner").alias("inner"), place)
     names = contents.groupBy("name").agg(F.count("*").alias("variants"), F.max("inner").alias("inner"), F.max("copies").alias("copies"))
     names = names.where("variants > 1 OR inner OR copies > 1").select("name", "variants", (F.col("inner") | (F.col("variants") > 1)).alias("open"))
-    contents = materialize(contents.drop("inner").join(names, "name"))
-    whole = runs.join(contents.where("copies > 1").select(same), same).select("doc_id", "version", "at", "until")
+    contents = stored(contents.drop("inner").join(names, "name"))
+    whole = runs.join(contents.where("copies > 1").select(same), same).select("doc_id", "_version", "at", "until")
 
     # One run of each content is enough: its copies are repeats already.
     rest = contents.where("open").select("place.*", "name", "variants")
     listed = _with_spans(documents, _per_text(rest, "runs", "at", "until", "name", "variants"), "inner")
-    rest = materialize(_cut_bytes(listed))
+    rest = stored(_cut_bytes(listed))
     few = F.col("variants") <= max_group
     return whole.unionByName(_sorted_repeats(rest.where(few), span)).unionByName(_counted_repeats(rest.where(~few), span))
 
@@ -228,8 +228,8 @@ def repeated_spans(documents: DataFrame, span: int = SPAN, max_group: int = MAX_
 def remove_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches) to every text."""
     ship_package(documents.sparkSession)
-    texts = documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("version", F.hash("text"))
-    spans = repeated_spans(texts.select("doc_id", "version", "text"), span, max_group)
+    texts = documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_version", F.hash("text"))
+    spans = repeated_spans(texts.select("doc_id", "_version", "text"), span, max_group)
     marked = _with_spans(texts, _per_text(spans, "_spans", "at", "until"), "left")
     text_at, spans_at = marked.columns.index("text"), marked.columns.index("_spans")
 
@@ -245,18 +245,19 @@ def remove_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_
         columns = list(zip(*counts)) or [(), (), ()]
         return {"kept": pa.array(kept, pa.binary()), **{n: pa.array(c, pa.int64()) for n, c in zip(("n_bytes", "n_removed", "n_spans"), columns)}}
 
-    return add_columns(marked, cut, "kept binary, n_bytes long, n_removed long, n_spans long").drop("_spans", "version")
+    return add_columns(marked, cut, "kept binary, n_bytes long, n_removed long, n_spans long").drop("_spans", "_version")
 
 
 def cut_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP) -> DataFrame:
     """The texts without repeated strings; all other columns stay."""
-    cut = remove_repeats(documents, span, max_group)
+    plain = plainly_named(documents)
+    cut = remove_repeats(plain, span, max_group)
     at = cut.columns.index("kept")
 
     def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"text": pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(at)], pa.string())}
 
-    return add_columns(cut, decode, "text string").select(documents.columns)
+    return add_columns(cut, decode, "text string").select(plain.columns).toDF(*documents.columns)
 
 
 def merged(spans: pa.Scalar) -> list[tuple[int, int]]:

@@ -8,6 +8,7 @@ counts as an empty one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -88,23 +89,23 @@ def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Wo
     return Words(begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets))
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, 0 to ``n``."""
+    tables = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        steps = np.full(n + 1, base, np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps))
+    return tables[0], tables[1]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, 0 to ``n``; kept for the next slice."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 2 * SLICE_BYTES)
-        for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+_usual_powers = cache(lambda: _powers(2 * SLICE_BYTES))
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
-    power, inverse = _power_tables(len(data))
+    # A text longer than usual has tables of its own, which go with it.
+    power, inverse = _usual_powers() if len(data) <= 2 * SLICE_BYTES else _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

@@ -231,3 +231,58 @@ def test_edited_counts_equal_whole_encodings(spark, documents, texts):
         for _, _, at, removed, inserted in (e for e in edits if e[0] == r["doc_id"]):
             text = text[:at] + inserted + text[at + removed :]
         assert (r["text"], r["tokens_after"]) == (text, len(encoder._encode(text)) // 4)
+
+
+def test_edits_go_on_from_earlier_ones(spark, documents, texts):
+    """The second round of edits starts from the leaves that the first one left."""
+    path, pick = tokens.default_tokenizer(), random.Random(12)
+    schema = "doc_id long, number int, at long, removed long, inserted string"
+    with open(path) as f:
+        encoder = tokens.Encoder(f.read())
+    edited, expected = documents, {doc: text or "" for doc, text in texts.items()}
+    for _ in range(2):
+        edits = [(k, n, pick.randrange(900), pick.choice((0, 40)), pick.choice(("", "added words. "))) for k in texts for n in range(2)]
+        edited = edited_tokens.count_after_edits(edited, spark.createDataFrame(edits, schema), path)
+        for doc, _, at, removed, inserted in edits:
+            text = expected[doc]
+            expected[doc] = text[:at] + inserted + text[at + removed :]
+    found = {r["doc_id"]: (r["text"], r["tokens_after"]) for r in edited.collect()}
+    assert found == {doc: (text, len(encoder._encode(text)) // 4) for doc, text in expected.items()}
+
+
+def test_encoder_forgets_only_what_it_does_not_need(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_PIECES", 3)
+    with open(tokens.default_tokenizer()) as f:
+        encoder = tokens.Encoder(f.read())
+    for text in ("one two three four five", "one six one seven", " eight nine ten one"):
+        assert encoder.encode(text) == encoder._encode(text)
+        assert len(encoder) <= 3 and len(encoder._older) <= 3
+
+
+def test_a_repeated_harmless_word_is_not_toxic(spark):
+    """One toxic text repeats a word hundreds of times; others that have it stay ordinary."""
+    pick = random.Random(3)
+    rows = []
+    for k in range(900):
+        text = " ".join(pick.choice("abcdefgh") + pick.choice("aeiou") * pick.randint(1, 4) for _ in range(60))
+        rows.append((k, text + (" idiot" if k % 5 == 0 else " harmless" if k % 5 == 1 and k >= 600 else ""), None))  # made-up insult
+    rows[5] = (5, rows[5][1] + " harmless" * 400, None)
+    documents = spark.createDataFrame(rows, SCHEMA)
+    marks = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(600)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, marks)).where("doc_id >= 600").toPandas()
+    assert ((scored["toxicity_score"] >= 0.5) == (scored["doc_id"] % 5 == 0)).mean() > 0.97
+
+
+def test_wide_vectors_are_refused(spark):
+    wide = spark.createDataFrame([(0, [1.0] * 65)], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="64 dimensions"):
+        hamming.nearest_codes(wide, F.lit(True), 5).collect()
+
+
+def test_columns_of_the_caller_stay(spark, documents):
+    """Also those named like columns that the operators make or use themselves."""
+    names = ["version", "n_bytes", "_version", "kept"]
+    own = documents.select("doc_id", "text", *(F.lit(f"{n} of the caller").alias(n) for n in names))
+    cut = repeats.cut_repeats(own)
+    assert cut.columns == own.columns
+    assert cut.select(names).distinct().collect() == own.select(names).distinct().collect()
