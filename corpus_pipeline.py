@@ -4,6 +4,10 @@ Poor texts go first, then all but one of each group of near duplicates, then lon
 strings that stand in several places, then texts that contain benchmark items.
 What is left is tokenized and packed. Every stage is written as Parquet and read
 again by the next, so a failed run can be followed up to the stage that failed.
+
+Further columns of the documents pass unchanged, whatever their names. Rows without
+an id or text are documents like any other, of repeated rows one stays, and no
+documents give no sequences.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgraph.llm.decontamination import find_contamination, is_contaminated
+from claimgraph.llm.frames import plainly_named
 from claimgraph.llm.near_duplicates import drop_near_duplicates
 from claimgraph.llm.packing import pack_documents
 from claimgraph.llm.quality import score_quality, train_quality
@@ -26,12 +31,14 @@ LEAST_QUALITY = 0.3
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that their nearest labelled texts call good."""
-    model = train_quality(docs, read(spark, sf_dir, "labels").where(~held_out()))
-    return score_quality(docs, model, "_quality").where(F.col("_quality") >= LEAST_QUALITY).select(docs.columns)
+    texts = plainly_named(docs)
+    model = train_quality(texts, read(spark, sf_dir, "labels").where(~held_out()))
+    good = score_quality(texts, model, "_quality").where(F.col("_quality") >= LEAST_QUALITY)
+    return good.select(texts.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(plainly_named(docs)).toDF(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +48,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts of which a twentieth or more stands in benchmark windows."""
-    return find_contamination(docs, read(spark, sf_dir, "benchmark")).where(~is_contaminated()).select(docs.columns)
+    texts = plainly_named(docs)
+    clean = find_contamination(texts, read(spark, sf_dir, "benchmark")).where(~is_contaminated())
+    return clean.select(texts.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
