@@ -39,6 +39,8 @@ MAX_LABELLED = 6000
 DIMENSIONS, NEIGHBOURS = 64, 15
 #: Texts compared with all labelled ones at once.
 BLOCK_TEXTS = 256
+#: Bytes of text whose terms are counted at once; short texts take many times their size.
+COUNTED_BYTES = 1 << 17
 
 _PUNCTUATION = [b for b in range(0x21, 0x7F) if not chr(b).isalnum()]
 _CLASS = np.full(256, 6, np.int64)
@@ -67,7 +69,7 @@ def _in_text_repeats(texts: np.ndarray, values: np.ndarray, n: int) -> np.ndarra
 
 def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Rows of term weights for a string column, a slice of texts at a time."""
-    for s in tb.slices(texts):
+    for s in tb.slices(texts, COUNTED_BYTES):
         n = s.last - s.first
         sizes = np.diff(s.offsets)
         out = np.zeros((n, TERMS), np.float32)

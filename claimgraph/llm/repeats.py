@@ -225,8 +225,11 @@ def repeated_spans(documents: DataFrame, span: int = SPAN, max_group: int = MAX_
     return whole.unionByName(_sorted_repeats(rest.where(few), span)).unionByName(_counted_repeats(rest.where(~few), span))
 
 
-def remove_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP) -> DataFrame:
-    """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches) to every text."""
+def remove_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP, as_text: bool = False) -> DataFrame:
+    """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed stretches) to every text.
+
+    With ``as_text``, ``kept`` is text.
+    """
     ship_package(documents.sparkSession)
     texts = documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_version", F.hash("text"))
     spans = repeated_spans(texts.select("doc_id", "_version", "text"), span, max_group)
@@ -243,21 +246,17 @@ def remove_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_
             kept.append(b"".join(parts))
             counts.append((data.size, data.size - len(kept[-1]), len(ranges)))
         columns = list(zip(*counts)) or [(), (), ()]
-        return {"kept": pa.array(kept, pa.binary()), **{n: pa.array(c, pa.int64()) for n, c in zip(("n_bytes", "n_removed", "n_spans"), columns)}}
+        left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+        return {"kept": left, **{n: pa.array(c, pa.int64()) for n, c in zip(("n_bytes", "n_removed", "n_spans"), columns)}}
 
-    return add_columns(marked, cut, "kept binary, n_bytes long, n_removed long, n_spans long").drop("_spans", "_version")
+    return add_columns(marked, cut, f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long").drop("_spans", "_version")
 
 
 def cut_repeats(documents: DataFrame, span: int = SPAN, max_group: int = MAX_GROUP) -> DataFrame:
     """The texts without repeated strings; all other columns stay."""
     plain = plainly_named(documents)
-    cut = remove_repeats(plain, span, max_group)
-    at = cut.columns.index("kept")
-
-    def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"text": pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column(at)], pa.string())}
-
-    return add_columns(cut, decode, "text string").select(plain.columns).toDF(*documents.columns)
+    cut = remove_repeats(plain, span, max_group, as_text=True).withColumn("text", F.col("kept"))
+    return cut.select(plain.columns).toDF(*documents.columns)
 
 
 def merged(spans: pa.Scalar) -> list[tuple[int, int]]:

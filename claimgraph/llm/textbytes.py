@@ -8,14 +8,14 @@ counts as an empty one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text makes a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+_STEP = 1 << 10
 
 _MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -89,26 +89,29 @@ def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Wo
     return Words(begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, offsets))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, 0 to ``n``."""
-    tables = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(n + 1, base, np.uint64)
-        steps[0] = 1
-        tables.append(np.multiply.accumulate(steps))
-    return tables[0], tables[1]
-
-
-_usual_powers = cache(lambda: _powers(2 * SLICE_BYTES))
+def _power_steps(base: int, step: int, n: int) -> np.ndarray:
+    """Powers 0, ``step``, 2 * ``step`` ... of a base, ``n`` of them."""
+    steps = np.full(n, pow(base, step, 1 << 64), np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte ranges; equal bytes give equal hashes wherever they stand."""
-    # A text longer than usual has tables of its own, which go with it.
-    power, inverse = _usual_powers() if len(data) <= 2 * SLICE_BYTES else _powers(len(data))
+    # Every power is the product of one from a table of large steps and one of small steps.
+    wide = len(data) // _STEP + 1
+    power = np.multiply.outer(_power_steps(BASE, _STEP, wide), _power_steps(BASE, 1, _STEP)).ravel()[: len(data)]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    power *= _BYTE_VALUES[data]
+    np.cumsum(power, out=sums[1:])
+    del power
+    inverse = pow(BASE, -1, 1 << 64)
+    large, small = np.divmod(starts, _STEP)
+    hashes = sums[ends]
+    hashes -= sums[starts]
+    hashes *= _power_steps(inverse, _STEP, wide + 1)[large]
+    hashes *= _power_steps(inverse, 1, _STEP)[small]
+    return mix(hashes + (ends - starts).astype(np.uint64))
 
 
 def sequence_hashes(items: np.ndarray, width: int) -> np.ndarray:

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Pieces remembered before older ones are given up (about 60 MB), and the longest one that is.
-CACHE_PIECES, CACHE_CHARS = 300_000, 64
+#: Pieces remembered before older ones are given up (about 30 MB), and the longest one that is.
+CACHE_PIECES, CACHE_CHARS = 150_000, 64
 
 _PIECES = re.compile(r"\s*\S+|\s+")
 #: Python takes these for white space; encodings do not.
