@@ -49,7 +49,7 @@ def test_table_stats(spark, sf_small):
 
 def test_storage_footprint_rows_and_total(spark, sf_small):
     built = build.build_claims_graph_tables(spark, sf_small)
-    rows = {r["table_name"]: r["bytes"] for r in storage_footprint(spark, {built.names[k]: p for k, p in built.paths.items()}).collect()}
+    rows = {r["table_name"]: r["bytes"] for r in storage_footprint(spark, {build.GRAPH_TABLES[k]: p for k, p in built.paths.items()}).collect()}
     assert set(rows) == {"graph_providers", "graph_procedures", "graph_billed_for", "graph_referred_to", "total"}
     assert rows["total"] == sum(v for k, v in rows.items() if k != "total")
     assert rows["total"] == built.disk_bytes
