@@ -1,17 +1,20 @@
 """Billing rings: short directed referral cycles between providers.
 
-A cycle of 2 to ``max_len`` distinct providers is reported once, starting at
-its smallest provider number (text order) and following the pairs' direction.
-That canonical start is what keeps the search bounded: paths are grown only
-from a start ``s`` through providers greater than ``s``, and closed by a pair
-back to ``s``. Each growth step is an equi-join on the path's last provider,
-each closing step an equi-join on (last, start); paths are checkpointed after
-each step.
+A cycle of 2 to ``max_len`` distinct providers is found once, from its busiest
+member: the one with the most pairs, the greater number (text order) of equals.
+Paths from a start grow only through providers less busy than it. A provider in the
+middle of a path thus meets busier ones only, of which there are few when it is busy
+itself, so no provider multiplies all its pairs in one task. Each growth step is an
+equi-join on the path's last provider, each closing step one on (last, start); paths
+are checkpointed after each step. Rings are reported from their smallest provider
+number, following the pairs' direction.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgraph.functions.numeric import MONEY_SUM_TYPE
@@ -30,18 +33,15 @@ def billing_rings(pairs: DataFrame, max_len: int = 4) -> DataFrame:
     Cycles of up to four providers are found from paths of at most two hops:
     a 2-cycle closes a 1-hop path, a 3-cycle closes a 2-hop path, and a 4-cycle
     joins a 2-hop path out of the start with a 2-hop path back into it, meeting
-    at the opposite provider. No 3-hop path is ever built, so a provider with a
-    huge fan-out multiplies two-hop paths only. Longer cycles extend the
-    out-paths hop by hop.
+    at the opposite provider. Longer cycles extend the out-paths hop by hop.
     """
-    edges = materialize(pairs.select("from_npi", "to_npi", F.col("paid").cast(MONEY_SUM_TYPE).alias("paid")))
-    e = edges.alias("e")
-    # One hop out of the start s to a provider above s.
-    out1 = e.where(F.col("e.to_npi") > F.col("e.from_npi")).select(
-        F.col("e.from_npi").alias("start"),
-        F.col("e.to_npi").alias("last"),
-        F.array("e.from_npi", "e.to_npi").alias("nodes"),
-        F.col("e.paid").alias("min_paid"),
+    edges = materialize(_by_business(pairs))
+    # One hop from the start to a less busy provider.
+    out1 = edges.where(F.col("target") < F.col("origin")).select(
+        F.col("origin").alias("start"),
+        F.col("target").alias("last"),
+        F.array("origin", "target").alias("nodes"),
+        F.col("paid").alias("min_paid"),
     )
     out1 = materialize(out1)
     rings = [_close(out1, edges, 2)]
@@ -52,59 +52,61 @@ def billing_rings(pairs: DataFrame, max_len: int = 4) -> DataFrame:
             rings.append(_four_cycles(out2, edges))
         paths = out2
         for length in range(5, max_len + 1):
-            paths = materialize(_extend(paths, edges))
+            # Cycles of four come from _four_cycles, so the first step here passes over 3-hop paths.
+            paths = materialize(_extend(paths, edges)) if length > 5 else materialize(_extend(_extend(paths, edges), edges))
             rings.append(_close(paths, edges, length))
-    out = rings[0]
-    for part in rings[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, rings)
+
+
+def _by_business(pairs: DataFrame) -> DataFrame:
+    """The pairs as ``origin``, ``target`` and ``paid``; the ends are (pairs, npi), so they compare by how busy they are."""
+    ends = pairs.select(F.explode(F.array("from_npi", "to_npi")).alias("npi")).groupBy("npi").agg(F.count("*").alias("pairs"))
+    ends = materialize(ends.select("npi", F.struct("pairs", "npi").alias("end")))
+    origins, targets = (ends.select(F.col("npi").alias(key), F.col("end").alias(name)) for key, name in (("from_npi", "origin"), ("to_npi", "target")))
+    return pairs.join(origins, "from_npi").join(targets, "to_npi").select("origin", "target", F.col("paid").cast(MONEY_SUM_TYPE).alias("paid"))
 
 
 def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Paths one hop longer, through providers above the start and not yet on the path."""
-    grown = paths.join(edges, paths["last"] == edges["from_npi"]).where(
-        (F.col("to_npi") > F.col("start")) & ~F.array_contains("nodes", F.col("to_npi"))
+    """Paths one hop longer, through providers less busy than the start and not yet on the path."""
+    grown = paths.join(edges, paths["last"] == edges["origin"]).where(
+        (F.col("target") < F.col("start")) & ~F.array_contains("nodes", F.col("target"))
     )
     return grown.select(
         "start",
-        F.col("to_npi").alias("last"),
-        F.concat("nodes", F.array("to_npi")).alias("nodes"),
+        F.col("target").alias("last"),
+        F.concat("nodes", F.array("target")).alias("nodes"),
         F.least("min_paid", "paid").alias("min_paid"),
     )
 
 
+def _ring(nodes: Column, length: int, min_paid: Column) -> list[Column]:
+    """The output columns of a cycle, its ring turned to start at the smallest provider number."""
+    npis = F.transform(nodes, lambda node: node["npi"])
+    first = F.array_position(npis, F.array_min(npis)).cast("int")
+    turned = F.concat(F.slice(npis, first, length), F.slice(npis, 1, first - 1))
+    return [
+        F.concat_ws(RING_SEPARATOR, turned).alias("ring"),
+        F.lit(length).cast("int").alias("length"),
+        min_paid.cast(MONEY_SUM_TYPE).alias("min_paid"),
+    ]
+
+
 def _close(paths: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """Cycles formed by a pair from a path's last provider back to its start."""
-    back = edges.select(F.col("from_npi").alias("c_from"), F.col("to_npi").alias("c_to"), F.col("paid").alias("c_paid"))
-    closed = paths.join(back, (paths["last"] == back["c_from"]) & (paths["start"] == back["c_to"]))
-    return closed.select(
-        F.concat_ws(RING_SEPARATOR, "nodes").alias("ring"),
-        F.lit(length).cast("int").alias("length"),
-        F.least("min_paid", "c_paid").cast(MONEY_SUM_TYPE).alias("min_paid"),
-    )
+    back = edges.where(F.col("origin") < F.col("target")).withColumnRenamed("paid", "back_paid")
+    closed = paths.join(back, (paths["last"] == back["origin"]) & (paths["start"] == back["target"]))
+    return closed.select(*_ring(F.col("nodes"), length, F.least("min_paid", "back_paid")))
 
 
 def _four_cycles(out2: DataFrame, edges: DataFrame) -> DataFrame:
-    """s > a > b > c > s from a 2-hop path out of s and a 2-hop path from b back to s."""
-    first, second = edges.alias("f"), edges.alias("g")
-    # b -> c -> s with s the smallest of the three.
-    back2 = first.join(second, F.col("f.to_npi") == F.col("g.from_npi")).where(
-        (F.col("g.to_npi") < F.col("f.from_npi")) & (F.col("g.to_npi") < F.col("f.to_npi"))
-    ).select(
-        F.col("g.to_npi").alias("b_start"),
-        F.col("f.from_npi").alias("b_mid"),
-        F.col("f.to_npi").alias("c"),
-        F.least(F.col("f.paid"), F.col("g.paid")).alias("back_paid"),
-    )
-    back2 = materialize(back2)
-    met = out2.join(back2, (out2["start"] == back2["b_start"]) & (out2["last"] == back2["b_mid"])).where(
-        ~F.array_contains("nodes", F.col("c"))
-    )
-    return met.select(
-        F.concat_ws(RING_SEPARATOR, F.concat("nodes", F.array("c"))).alias("ring"),
-        F.lit(4).cast("int").alias("length"),
-        F.least("min_paid", "back_paid").cast(MONEY_SUM_TYPE).alias("min_paid"),
+    """Start > a > b > c > start from a 2-hop path out of the start and a 2-hop path from b back to it."""
+    home = edges.where(F.col("origin") < F.col("target")).select(
+        F.col("origin").alias("c"), F.col("target").alias("start"), F.col("paid").alias("home_paid")
     )
+    back2 = edges.join(home, F.col("target") == F.col("c")).where(F.col("origin") < F.col("start"))
+    back2 = materialize(back2.select("start", F.col("origin").alias("last"), "c", F.least("paid", "home_paid").alias("back_paid")))
+    met = out2.join(back2, ["start", "last"]).where(~F.array_contains("nodes", F.col("c")))
+    return met.select(*_ring(F.concat("nodes", F.array("c")), 4, F.least("min_paid", "back_paid")))
 
 
 def ring_members(rings: DataFrame) -> DataFrame:

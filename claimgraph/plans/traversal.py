@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimgraph.operators import communities, leads, rings, risk, similarity, traversal
+from claimgraph.operators import communities, cores, leads, rings, risk, rosters, similarity, traversal
 from claimgraph.operators.graph import billed_for_edges
 from claimgraph.operators.graph import referral_pairs as collapse_pairs
 from claimgraph.operators.graph import referred_to_edges
@@ -79,3 +79,13 @@ def similar_billers(spark: SparkSession, data_dir: str) -> DataFrame:
 def investigation_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign of fraud, one row per provider."""
     return leads.investigation_leads(inputs.claims(spark, data_dir), inputs.watchlist(spark, data_dir))
+
+
+def referral_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each provider sits in a dense web of referrals."""
+    return cores.referral_cores(_pairs(spark, data_dir))
+
+
+def roster_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servicing providers that left one billing provider and later began under another."""
+    return rosters.roster_moves(referred_to_edges(inputs.claims(spark, data_dir)))

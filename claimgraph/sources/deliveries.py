@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgraph.sources.claims import CLAIMS_SCHEMA
@@ -45,6 +45,11 @@ def _value(line: Column, at: int) -> Column:
     return F.when(value != r"\N", value)
 
 
+def _values() -> list[Column]:
+    """The claim columns of a ``line``."""
+    return [_value(F.col("line"), at).cast(f.dataType).alias(f.name) for at, f in enumerate(CLAIMS_SCHEMA)]
+
+
 def _conforms(line: Column) -> Column:
     fits = F.lit(True)
     for at in (4, 5):
@@ -98,10 +103,8 @@ def load_deliveries(deliveries: DataFrame, root: str) -> None:
 
     key = ["file_id", "arrived_at", "sha256"]
     copies = deliveries.withColumn("sha256", F.sha2("content", 256)).join(taken, key, "left_semi").dropDuplicates(key)
-    line = F.col("line")
-    values = [_value(line, at).cast(f.dataType).alias(f.name) for at, f in enumerate(CLAIMS_SCHEMA)]
     _stored(spark, root, "lines", _lines_schema())
-    lines = copies.select("file_id", F.explode(_lines()).alias("line")).select("file_id", F.lit(load_id).alias("load_id"), *values)
+    lines = copies.select("file_id", F.explode(_lines()).alias("line")).select("file_id", F.lit(load_id).alias("load_id"), *_values())
     lines.write.mode("append").parquet(join(root, "lines"))
     taken.select(*key, F.lit(load_id).alias("load_id")).write.mode("append").parquet(join(root, "loaded"))
 
@@ -116,3 +119,24 @@ def delivered_claims(spark: SparkSession, root: str) -> DataFrame:
 def rejected_copies(spark: SparkSession, root: str) -> DataFrame:
     """The copies set aside, each with its reason."""
     return _stored(spark, root, "rejected", REJECTED_SCHEMA)
+
+
+def delivered_changes(deliveries: DataFrame) -> DataFrame:
+    """What each sound copy changed against the file's sound copy before it, row by row.
+
+    ``change`` is how many times more the row occurs than before, below 0 for removed
+    rows. A copy's lines are read once: they count for the copy itself and against the
+    next one of the file, and what adds up to 0 did not change. Copies without a file
+    or a time of arrival are left out.
+    """
+    key = ["file_id", "arrived_at", "sha256"]
+    sound = check_copies(deliveries).where("reason IS NULL AND file_id IS NOT NULL AND arrived_at IS NOT NULL").select(key).distinct()
+    following = F.lead("arrived_at").over(Window.partitionBy("file_id").orderBy("arrived_at", "sha256"))
+    sound = materialize(sound.withColumn("next_at", following))
+    copies = deliveries.withColumn("sha256", F.sha2("content", 256)).join(sound, key).dropDuplicates(key)
+    lines = copies.select("file_id", "arrived_at", "next_at", F.explode(_lines()).alias("line")).select("file_id", "arrived_at", "next_at", *_values())
+    names = [f.name for f in CLAIMS_SCHEMA]
+    counted = lines.groupBy("file_id", "arrived_at", "next_at", *names).agg(F.count("*").alias("n"))
+    both = F.array(F.struct("arrived_at", F.col("n").alias("change")), F.struct(F.col("next_at").alias("arrived_at"), (-F.col("n")).alias("change")))
+    signed = counted.select("file_id", *names, F.inline(both)).where("arrived_at IS NOT NULL")
+    return signed.groupBy("file_id", "arrived_at", *names).agg(F.sum("change").alias("change")).where("change != 0")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from claimgraph.sources.deliveries import delivered_claims, load_deliveries, rejected_copies
+from claimgraph.sources.deliveries import delivered_changes, delivered_claims, load_deliveries, rejected_copies
 from tests.helpers import as_bag, spark_rows
 
 SCHEMA = "file_id bigint, arrived_at timestamp, expected_sha256 string, content binary"
@@ -63,3 +64,22 @@ def test_malformed_copies_write_no_rows(spark, tmp_path, text):
     load_deliveries(spark.createDataFrame([_copy(1, 2, text), _copy(1, 1, LINE)], SCHEMA), str(tmp_path))
     assert spark_rows(delivered_claims(spark, str(tmp_path))) == [(1, *ROW)]
     assert rejected_copies(spark, str(tmp_path)).count() == 1
+
+
+def test_changes_of_each_copy(spark):
+    other = LINE.replace("100.5", "7")
+    copies = COPIES + [_copy(5, 1, LINE + LINE + NULLS), _copy(5, 2, NULLS + LINE + LINE), _copy(5, 3, other + LINE), _copy(5, 4, LINE.replace("100.5", "100.50") + other)]
+    found = delivered_changes(spark.createDataFrame(copies[::-1], SCHEMA)).collect()
+    nulls, new = (None, "", " ", "2024-01", None, -3, None), (*ROW[:6], 7.0)
+    expected = {(1, 1, ROW): 2, (2, 1, ROW): 1, (2, 3, ROW): -1, (2, 3, nulls): 1, (3, 1, ROW): 1, (3, 2, ROW): -1}
+    expected |= {(5, 1, ROW): 2, (5, 1, nulls): 1, (5, 3, ROW): -1, (5, 3, nulls): -1, (5, 3, new): 1}
+    assert {(r["file_id"], r["arrived_at"].day, tuple(r)[2:9]): r["change"] for r in found} == expected and len(found) == len(expected)
+
+
+def test_changes_add_up_to_the_loaded_claims(spark, sf_small, tmp_path):
+    deliveries = spark.read.parquet(f"{sf_small}/claim_deliveries.parquet")
+    load_deliveries(deliveries, str(tmp_path))
+    total = Counter()
+    for r in delivered_changes(deliveries).collect():
+        total[(r["file_id"], *tuple(r)[2:9])] += r["change"]
+    assert +total == Counter(spark_rows(delivered_claims(spark, str(tmp_path)))) and min(total.values()) >= 0
