@@ -165,13 +165,15 @@ def test_license_statements_name_their_license(spark):
     assert {text: r["labels"] for text, r in zip(expected, sorted(found, key=lambda r: r["doc_id"]))} == expected
 
 
-def test_nearest_codes_match_brute_force(spark):
+@pytest.mark.parametrize("dimensions", [20, 64, 150])
+def test_nearest_codes_match_brute_force(spark, dimensions):
     pick = np.random.default_rng(5)
-    vectors = pick.normal(size=(300, 64)).round(3)
+    vectors = pick.normal(size=(300, dimensions)).round(3)
     vectors[100:180] = vectors[0]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(None, vectors[0].tolist()), (999, None)]
     found = hamming.nearest_codes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, 5).toPandas()
     bits = vectors > 0
+    assert found["query_id"].nunique() == 6
     for query in range(0, 300, 50):
         distance = (bits != bits[query]).sum(1)
         nearest = [k for k in np.lexsort((np.arange(300), distance)) if k != query][:5]
@@ -273,12 +275,6 @@ def test_a_repeated_harmless_word_is_not_toxic(spark):
     assert ((scored["toxicity_score"] >= 0.5) == (scored["doc_id"] % 5 == 0)).mean() > 0.97
 
 
-def test_wide_vectors_are_refused(spark):
-    wide = spark.createDataFrame([(0, [1.0] * 65)], "vec_id long, embedding array<double>")
-    with pytest.raises(Exception, match="64 dimensions"):
-        hamming.nearest_codes(wide, F.lit(True), 5).collect()
-
-
 def test_columns_of_the_caller_stay(spark, documents):
     """Also those named like columns that the operators make or use themselves."""
     names = ["version", "n_bytes", "_version", "kept"]
