@@ -3,7 +3,8 @@
 One line per row, values in column order joined by single tabs, no header, no
 quoting. NULL is written as a backslash followed by N, the empty string as
 nothing, text exactly as it stands, integers in plain digits and doubles in
-their shortest text form, which reads back to the same double. A value that
+their shortest text form, which reads back to the same double. Doubles have no
+exponent unless 28 digits before the point and 10 after it cannot hold them. A value that
 would need escaping (tab, newline, carriage return, backslash or quote) fails
 the job instead of being escaped, since CSV readers and COPY escape it in
 different ways.
@@ -28,6 +29,9 @@ def _field(c: Column, name: str, dtype: T.DataType) -> Column:
             c.rlike(FORBIDDEN_PATTERN),
             F.raise_error(F.concat(F.lit(f"{name} holds a character that needs escaping: "), c)),
         ).otherwise(c)
+    elif isinstance(dtype, T.DoubleType):
+        plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+        text = F.when(text.contains("E") & (plain.try_cast("double") == c), plain).otherwise(text)
     return F.coalesce(text, F.lit(NULL_TEXT))
 
 

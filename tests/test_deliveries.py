@@ -8,6 +8,8 @@ from datetime import datetime
 
 import pytest
 
+from claimgraph.plans.loads import load_delivered_claims
+from claimgraph.sources.copytext import copy_lines
 from claimgraph.sources.deliveries import delivered_changes, delivered_claims, load_deliveries, rejected_copies
 from tests.helpers import as_bag, spark_rows
 
@@ -83,3 +85,18 @@ def test_changes_add_up_to_the_loaded_claims(spark, sf_small, tmp_path):
     for r in delivered_changes(deliveries).collect():
         total[(r["file_id"], *tuple(r)[2:9])] += r["change"]
     assert +total == Counter(spark_rows(delivered_claims(spark, str(tmp_path)))) and min(total.values()) >= 0
+
+
+def test_exported_payments_are_plain_and_exact(spark):
+    paid = [1e7, 12345678.9, -2.5e-4, 0.0, 100.5, 1e30, None]
+    text = [r["line"] for r in copy_lines(spark.createDataFrame([(p,) for p in paid], "paid double")).collect()]
+    assert text[:5] == ["10000000.0", "12345678.9", "-0.00025", "0.0", "100.5"] and float(text[5]) == 1e30 and text[6] == r"\N"
+
+
+def test_a_second_load_adds_nothing(spark, sf_small):
+    runs = []
+    for _ in range(2):
+        claims = load_delivered_claims(spark, sf_small)
+        (lines,) = {f.rsplit("/lines/", 1)[0] + "/lines" for f in claims.inputFiles() if "/lines/" in f}
+        runs.append((as_bag(spark_rows(claims)), lines, spark.read.parquet(lines).count()))
+    assert runs[0] == runs[1] and runs[0][0]
