@@ -60,10 +60,11 @@ def billing_rings(pairs: DataFrame, max_len: int = 4) -> DataFrame:
 
 def _by_business(pairs: DataFrame) -> DataFrame:
     """The pairs as ``origin``, ``target`` and ``paid``; the ends are (pairs, npi), so they compare by how busy they are."""
+    pairs = materialize(pairs.select("from_npi", "to_npi", F.col("paid").cast(MONEY_SUM_TYPE).alias("paid")))
     ends = pairs.select(F.explode(F.array("from_npi", "to_npi")).alias("npi")).groupBy("npi").agg(F.count("*").alias("pairs"))
     ends = materialize(ends.select("npi", F.struct("pairs", "npi").alias("end")))
     origins, targets = (ends.select(F.col("npi").alias(key), F.col("end").alias(name)) for key, name in (("from_npi", "origin"), ("to_npi", "target")))
-    return pairs.join(origins, "from_npi").join(targets, "to_npi").select("origin", "target", F.col("paid").cast(MONEY_SUM_TYPE).alias("paid"))
+    return pairs.join(origins, "from_npi").join(targets, "to_npi").select("origin", "target", "paid")
 
 
 def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
