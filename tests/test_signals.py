@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -124,6 +125,32 @@ def test_similar_billers_with_many_equals(spark):
     assert [r["npi"] for r in found.orderBy("rank").collect()] == [f"{k:05}" for k in range(11) if k != 3]
 
 
+def test_similar_billers_work_out_few_cosines():
+    """Most profiles are too unlike a source to be among its best, which their bounds show."""
+    pick, worked_out = np.random.default_rng(5), []
+
+    class Counted(similarity._Sources):
+        def _take(self, rows, *others):
+            worked_out.append(len(rows))
+            super()._take(rows, *others)
+
+    dense = pick.random((3000, 400)) * (pick.random((3000, 400)) < 0.05) * pick.pareto(1, (3000, 400))
+    dense /= np.linalg.norm(dense, axis=1)[:, None]
+    names, used = np.array([f"{k:04}" for k in range(3000)], object), [np.flatnonzero(row) for row in dense]
+    asked = Counted(list(names[:50]), [[str(c) for c in own] for own in used[:50]], [dense[k, own] for k, own in enumerate(used[:50])], 10)
+    place = {c: n for n, c in enumerate(asked.codes.to_pylist())}
+    for start in range(0, 3000, 500):
+        owner, codes = np.nonzero(dense[start : start + 500])
+        known = np.array([str(c) in place for c in codes])
+        at = np.array([place[str(c)] for c in codes[known]])
+        asked.compare(names[start : start + 500], owner[known], at, dense[start + owner, codes][known])
+    cosines = np.round(dense @ dense[:50].T, 6)
+    for source in range(50):
+        expected = sorted((-cosines[k, source], names[k]) for k in range(3000) if k != source and cosines[k, source] > 0)[:10]
+        assert asked.best[source] == [(pytest.approx(s), n) for s, n in expected]
+    assert sum(worked_out) < 3000 * 50 / 4
+
+
 def test_leads_bring_all_signs_together(spark, data):
     def column(frame, key: str, value: str, pick=max) -> dict:
         out = defaultdict(list)
