@@ -81,7 +81,7 @@ class TokenTree:
         for k, leaf in enumerate(range(first, last + 1)):
             part = pieces[k * each : (k + 1) * each]
             own = "".join(part)
-            self.set(leaf, len(own), encoder.count(own, part))
+            self.set(leaf, len(own), encoder.count(own))
         return text[:at] + inserted + text[end:], len(region)
 
 
@@ -90,7 +90,7 @@ def _leaves(text: str, encoder: Encoder) -> tuple[list[int], list[int]]:
     pieces = _PIECES.findall(text)
     parts = [pieces[k : k + LEAF_PIECES] for k in range(0, len(pieces), LEAF_PIECES)]
     texts = ["".join(part) for part in parts]
-    return [len(t) for t in texts], [encoder.count(t, part) for t, part in zip(texts, parts)]
+    return [len(t) for t in texts], [encoder.count(t) for t in texts]
 
 
 def token_trees(documents: DataFrame, tokenizer: str) -> DataFrame:

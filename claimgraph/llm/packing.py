@@ -128,6 +128,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             made = [pa.array(c, k) for c, k in zip(columns[1:], kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(columns[0], pa.int64())), *made], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.forget()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")

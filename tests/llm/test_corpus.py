@@ -261,6 +261,21 @@ def test_encoder_forgets_only_what_it_does_not_need(monkeypatch):
         assert len(encoder) <= 3 and len(encoder._older) <= 3
 
 
+def test_encoder_cuts_words_like_the_tokenizer():
+    """Words are told from marks before they are remembered, so "word," and "word." need one entry for the word."""
+    with open(tokens.default_tokenizer()) as f:
+        encoder = tokens.Encoder(f.read())
+    parts = ["word", " caf\u00e9", "42", "\u00bd", "'ll", "'s", "'", ".", ", ", "  ", "\n", "\u00a0", "\u201c", "\u4e2d", "\u0301", "\u2003", "\u0663", "_"]
+    pick = random.Random(7)
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=8))
+        assert encoder.encode(text) == encoder._encode(text), text
+    encoder.forget()
+    assert not encoder and not encoder._older
+    encoder.encode("word word, word. word; word! word? (word) word")
+    assert sum("word" in piece for piece in encoder) == 2
+
+
 def test_a_repeated_harmless_word_is_not_toxic(spark):
     """One toxic text repeats a word hundreds of times; others that have it stay ordinary."""
     pick = random.Random(3)
