@@ -39,8 +39,8 @@ from claimgraph.workspace import materialize, ship_package
 SPAN = 200
 #: Most different runs of one name that go to a suffix array.
 MAX_GROUP = 5000
-#: Bytes of runs sorted at a time.
-SORT_BYTES = 1 << 20
+#: Bytes of runs sorted at a time, which takes about a hundred times as much memory; a larger name is sorted alone.
+SORT_BYTES = 1 << 19
 
 _PIECE = 32
 
@@ -131,8 +131,8 @@ def _cut_bytes(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs").to_pylist())):
-                data = text.as_buffer()
+            for row, (text, listed) in enumerate(zip(batch.column("text"), batch.column("runs"))):
+                data, runs = text.as_buffer(), listed.as_py()
                 rows = pa.array([row] * len(runs))
                 columns = [batch.column("doc_id").take(rows), batch.column("_version").take(rows)]
                 columns += [pa.array([r[c] for r in runs], pa.int64()) for c in ("at", "name", "variants")]
@@ -170,11 +170,13 @@ def _sorted_repeats(runs: DataFrame, span: int) -> DataFrame:
             for part in np.split(np.arange(len(names)), np.flatnonzero(names[1:] != names[:-1]) + 1):
                 if not len(part):
                     continue
-                if size >= SORT_BYTES and waiting[-1].column("name")[-1].as_py() != names[part[0]]:
+                rows = batch.slice(part[0], len(part))
+                more = rows.column("bytes").nbytes
+                if waiting and size + more > SORT_BYTES and waiting[-1].column("name")[-1].as_py() != names[part[0]]:
                     yield search(pa.Table.from_batches(waiting))
                     waiting, size = [], 0
-                waiting.append(batch.slice(part[0], len(part)))
-                size += waiting[-1].column("bytes").nbytes
+                waiting.append(rows)
+                size += more
         if waiting:
             yield search(pa.Table.from_batches(waiting))
 

@@ -18,17 +18,22 @@ import numpy as np
 _DIVERSE = 256
 
 
+def _dense(keys: np.ndarray) -> np.ndarray:
+    """The rank of every key, in half the memory of the keys."""
+    return np.unique(keys, return_inverse=True)[1].astype(np.int32)
+
+
 def _ranks(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
     """The order of all positions by their first 8, 16, 32 ... bytes, up to ``longest`` at least."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     first = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    length, ranks = 8, {8: np.unique(np.ascontiguousarray(first).view(">u8").ravel().astype(np.uint64), return_inverse=True)[1]}
+    length, ranks = 8, {8: _dense(np.ascontiguousarray(first).view(">u8").ravel().astype(np.uint64))}
     while length < longest:
         half = ranks[length]
-        later = np.zeros_like(half)
-        later[:-length] = half[length:]
+        pairs = half * (np.int64(half.max()) + 1)
+        pairs[:-length] += half[length:]
         length *= 2
-        ranks[length] = np.unique(half * (half.max() + 1) + later, return_inverse=True)[1]
+        ranks[length] = _dense(pairs)
     return ranks
 
 
@@ -110,7 +115,7 @@ def covered_by_repeats(data: np.ndarray, offsets: np.ndarray, least: int) -> np.
     piece = np.repeat(np.arange(len(sizes)), owned)
     inside = np.arange(owned.sum()) - np.repeat(np.cumsum(owned) - owned, owned)
     suffixes = places[inside + offsets[piece]]
-    before = np.full(len(marked), _DIVERSE, np.int64)
+    before = np.full(len(marked), _DIVERSE, np.int16)
     before[suffixes[inside > 0]] = marked[suffixes[inside > 0] - 1]
     suffixes, common = suffix_array(marked, suffixes, places[offsets[piece + 1] - 1] + 1)
     edges = np.zeros(len(marked) + 1, np.int64)

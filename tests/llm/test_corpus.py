@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimgraph.llm import decontamination, edited_tokens, hamming, licenses, near_duplicates, packing, quality, repeats, sharding, tokens, toxicity
+from claimgraph.llm.suffixes import covered_by_repeats
 from tests.llm import models
 
 SCHEMA = "doc_id long, text string, label string"
@@ -276,6 +278,18 @@ def test_encoder_cuts_words_like_the_tokenizer():
     assert sum("word" in piece for piece in encoder) == 2
 
 
+def test_sorting_repeats_takes_bounded_memory():
+    """A buffer of the size that is sorted at a time needs under 64 MB, and all of its bytes are repeats."""
+    data = np.random.default_rng(1).integers(97, 123, repeats.SORT_BYTES // 2, np.uint8)
+    data = np.concatenate((data, data))
+    offsets = np.append(np.arange(0, len(data), 512), len(data))
+    tracemalloc.start()
+    covered = covered_by_repeats(data, offsets, repeats.SPAN)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert covered.all() and peak < 64 << 20
+
+
 def test_a_repeated_harmless_word_is_not_toxic(spark):
     """One toxic text repeats a word hundreds of times; others that have it stay ordinary."""
     pick = random.Random(3)
