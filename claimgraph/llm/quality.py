@@ -21,7 +21,7 @@ usable label at all, every text scores 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,8 @@ _PAIRS = _CLASSES * _CLASSES
 #: After the class pairs: repeats of words at distance 1 and 2, repeated words, repeated word pairs, and lengths.
 _REPEATS, _LENGTHS = 4, 24
 TERMS = _PAIRS + _REPEATS * 10 + _LENGTHS
+#: A term that occurs in a text. Few do, so labelled texts are gathered in this form.
+_OCCURRING = np.dtype([("place", "<u2"), ("weight", "<f4")])
 
 
 def _in_text_repeats(texts: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
@@ -99,6 +101,27 @@ def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
         yield out
 
 
+def _pack(row: np.ndarray) -> bytes:
+    """The terms of one text that occur."""
+    places = np.flatnonzero(row)
+    packed = np.empty(len(places), _OCCURRING)
+    packed["place"], packed["weight"] = places, row[places]
+    return packed.tobytes()
+
+
+def _unpack(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Term weights with a row for each text, and the places of their columns: the terms that occur in any text."""
+    packed = np.frombuffer(b"".join(texts), _OCCURRING)
+    places, column = np.unique(packed["place"], return_inverse=True)
+    terms = np.zeros((len(texts), len(places)), np.float32)
+    terms[np.repeat(np.arange(len(texts)), [len(t) // _OCCURRING.itemsize for t in texts]), column] = packed["weight"]
+    return terms, places
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 @dataclass
 class QualityModel:
     """Labelled vectors and the projection that takes term weights to the same space."""
@@ -109,8 +132,7 @@ class QualityModel:
     neighbours: int
 
     def vector(self, terms: np.ndarray) -> np.ndarray:
-        v = terms @ self.projection
-        return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
+        return _unit(terms @ self.projection)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         """Similarity-weighted share of good labels among the nearest labelled texts."""
@@ -125,17 +147,17 @@ class QualityModel:
         return (weight * self.labels[near]).sum(1) / weight.sum(1)
 
 
-def fit(terms: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS, neighbours: int = NEIGHBOURS) -> QualityModel:
-    """Reduce the labelled texts' term weights to latent vectors."""
+def fit(terms: np.ndarray, places: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS, neighbours: int = NEIGHBOURS) -> QualityModel:
+    """Reduce the labelled texts' term weights to latent vectors; the columns of ``terms`` are the terms at ``places``."""
     if not len(labels):
         return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
     rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))) + 0.2
     weighted = terms * rarity
     _, vectors = np.linalg.eigh(weighted.T @ weighted)
-    projection = (rarity[:, None] * vectors[:, ::-1][:, :dimensions]).astype(np.float32)
-    model = QualityModel(projection, np.zeros((0, 1), np.float32), labels.astype(np.float64), neighbours)
-    model.vectors = model.vector(terms)
-    return model
+    latent = (rarity[:, None] * vectors[:, ::-1][:, :dimensions]).astype(np.float32)
+    projection = np.zeros((TERMS, latent.shape[1]), np.float32)
+    projection[places] = latent
+    return QualityModel(projection, _unit(terms @ latent), labels.astype(np.float64), neighbours)
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
@@ -156,14 +178,13 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = M
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [row.tobytes() for rows in term_counts(batch.column("text")) for row in rows]
+            terms = [_pack(row) for rows in term_counts(batch.column("text")) for row in rows]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label").cast(pa.int32()), pa.array(terms, pa.binary())], ["doc_id", "label", "terms"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     rows = texts.mapInArrow(count, f"doc_id {id_type}, label int, terms binary").toPandas()
     rows = rows.sort_values(["doc_id", "label"], kind="stable")
-    terms = np.frombuffer(b"".join(rows["terms"]), np.float32).reshape(-1, TERMS)
-    return fit(terms, rows["label"].to_numpy())
+    return fit(*_unpack(rows["terms"].tolist()), rows["label"].to_numpy())
 
 
 def score_quality(documents: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:

@@ -203,6 +203,23 @@ def test_models_tell_held_out_texts_apart(spark, empty):
     assert toxicity.score_toxicity(documents, toxicity.train_toxicity(empty, none)).first()["toxicity_score"] == 0.0
 
 
+def test_quality_training_gathers_only_terms_that_occur(spark):
+    """Thousands of labelled texts, with made-up words, take little memory where the model is fitted."""
+    pick = random.Random(3)
+    rows = [(k, " ".join(pick.choices(["ka", "Lo", "mi,", "ru."], k=20)), None) for k in range(3000)]
+    documents = spark.createDataFrame(rows, SCHEMA).cache()
+    marks = spark.createDataFrame([(k, k % 2) for k in range(3000)], "doc_id long, quality int")
+    documents.count()
+    tracemalloc.start()
+    try:
+        model = quality.train_quality(documents, marks)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        documents.unpersist()
+    assert len(model.vectors) == 3000 and most < 3000 * quality.TERMS * 4
+
+
 def test_toxicity_keeps_words_apart(spark):
     """A harmless word whose hash begins like an insult's does not hide it, also with ratios in many blocks."""
     names = pa.array([f"w{k}" for k in range(3_000_000)] + ["idiot"])  # made-up words and insult
